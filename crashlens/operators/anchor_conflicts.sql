@@ -1,0 +1,13 @@
+-- First impacts whose reported impact time differs from the frame time.
+WITH imp AS (
+  SELECT * FROM signal_frames WHERE impctevntsts = 1
+), t AS (
+  SELECT vin, crash_date, min(ts) AS t0 FROM imp GROUP BY vin, crash_date
+), a AS (
+  SELECT vin, crash_date, ts, impctevntsts_ts,
+         row_number() OVER (PARTITION BY vin, crash_date, ts ORDER BY seq DESC) AS rn
+  FROM imp
+)
+SELECT t.vin, t.crash_date, t.t0, a.impctevntsts_ts, a.impctevntsts_ts - t.t0 AS diff_ms
+FROM t JOIN a ON a.vin = t.vin AND a.crash_date = t.crash_date AND a.ts = t.t0 AND a.rn = 1
+WHERE a.impctevntsts_ts IS NOT NULL AND abs(a.impctevntsts_ts - t.t0) > 0.1

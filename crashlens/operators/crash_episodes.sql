@@ -1,0 +1,7 @@
+-- Telemetry rows from 600 s before to 60 s after each vehicle-day's first impact.
+WITH t AS (
+  SELECT vin, crash_date, min(ts) AS t0 FROM signal_frames WHERE impctevntsts = 1 GROUP BY vin, crash_date
+)
+SELECT s.seq, s.vin, s.crash_date, s.ts, t.t0, s.ts - t.t0 AS dt
+FROM signal_frames s JOIN t ON s.vin = t.vin AND s.crash_date = t.crash_date
+WHERE s.ts BETWEEN t.t0 - 600000 AND t.t0 + 60000

@@ -1,0 +1,12 @@
+-- First impact per vehicle-day: t0 and the identity of the anchor frame.
+WITH imp AS (
+  SELECT * FROM signal_frames WHERE impctevntsts = 1
+), t AS (
+  SELECT vin, crash_date, min(ts) AS t0, count(*) AS n_impact_rows FROM imp GROUP BY vin, crash_date
+), a AS (
+  SELECT vin, crash_date, ts, seq, warning_id, vid, impctevntsts_ts,
+         row_number() OVER (PARTITION BY vin, crash_date, ts ORDER BY seq DESC) AS rn
+  FROM imp
+)
+SELECT t.vin, t.crash_date, t.t0, a.seq, a.warning_id, a.vid, a.impctevntsts_ts, t.n_impact_rows
+FROM t JOIN a ON a.vin = t.vin AND a.crash_date = t.crash_date AND a.ts = t.t0 AND a.rn = 1

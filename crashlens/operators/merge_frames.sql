@@ -1,0 +1,16 @@
+-- One merged frame per episode timestamp: latest non-missing value of each signal.
+WITH t AS (
+  SELECT vin, crash_date, min(ts) AS t0 FROM signal_frames WHERE impctevntsts = 1 GROUP BY vin, crash_date
+), e AS (
+  SELECT s.*, t.t0 FROM signal_frames s JOIN t ON s.vin = t.vin AND s.crash_date = t.crash_date
+  WHERE s.ts BETWEEN t.t0 - 600000 AND t.t0 + 60000
+)
+SELECT vin, crash_date, ts, t0, ts - t0 AS dt, count(*) AS n_rows,
+  arg_max(impctevntsts, seq) FILTER (WHERE impctevntsts IS NOT NULL) AS impctevntsts,
+  arg_max(vehspd, seq) FILTER (WHERE vehspd IS NOT NULL AND NOT isnan(vehspd)) AS vehspd,
+  arg_max(lonaccr, seq) FILTER (WHERE lonaccr IS NOT NULL AND NOT isnan(lonaccr)) AS lonaccr,
+  arg_max(brkpedlperct, seq) FILTER (WHERE brkpedlperct IS NOT NULL AND NOT isnan(brkpedlperct)) AS brkpedlperct,
+  arg_max(doordrvrsts, seq) FILTER (WHERE doordrvrsts IS NOT NULL) AS doordrvrsts,
+  arg_max(vehicle_model, seq) FILTER (WHERE vehicle_model IS NOT NULL) AS vehicle_model,
+  coalesce(list_sort(list_filter(list_distinct(flatten(list(string_split(dtc_code, '/')) FILTER (WHERE dtc_code IS NOT NULL))), lambda x: x <> '')), []) AS dtc_parts
+FROM e GROUP BY vin, crash_date, ts, t0
