@@ -18,8 +18,8 @@ names AS (
     (SELECT vin, crash_date, phase, code, unnest(json_extract(v, '$[*]')) AS e FROM kvv WHERE json_type(v) = 'ARRAY')
   WHERE json_type(e) = 'VARCHAR'),
 models AS (SELECT vin, crash_date,
-  arg_min(vehicle_model, ts) FILTER (WHERE dt BETWEEN -10000 AND -900) AS pre_model,
-  arg_min(vehicle_model, ts) FILTER (WHERE dt BETWEEN -3500 AND 10000) AS post_model
+  arg_min_null(vehicle_model, ts) FILTER (WHERE dt BETWEEN -10000 AND -900) AS pre_model,
+  arg_min_null(vehicle_model, ts) FILTER (WHERE dt BETWEEN -3500 AND 10000) AS post_model
   FROM (SELECT vin, crash_date, ts, dt, vehicle_model FROM merged) GROUP BY vin, crash_date),
 rows AS (SELECT DISTINCT n.vin, n.crash_date, n.phase, n.code AS dtc_number, n.ecu,
   CASE WHEN n.phase = 'pre' THEN m.pre_model ELSE m.post_model END AS vehicle_model
