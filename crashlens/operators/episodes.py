@@ -53,6 +53,11 @@ def anchor_conflicts(anchors: DataFrame) -> DataFrame:
     )
 
 
+def crash_anchors(frames: DataFrame) -> DataFrame:
+    """First impacts computed once into the shared checkpoint folder (one small row per crash)."""
+    return materialize(first_impact(frames))
+
+
 def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every telemetry row inside its vehicle-day's episode, with ``t0`` and ``dt``.
 
@@ -63,8 +68,8 @@ def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: Crash
     runtime Bloom filter built from the anchors.
     """
     if anchors is None:
-        anchors = first_impact(frames)
-    anchors = materialize(anchors.select(*KEY, "t0"))
+        anchors = crash_anchors(frames)
+    anchors = anchors.select(*KEY, "t0")
     if bounded_row_count(anchors, cfg.max_broadcast_rows) <= cfg.max_broadcast_rows:
         anchors = F.broadcast(anchors)
     lo, hi = cfg.episode
@@ -102,6 +107,6 @@ def merge_frames(rows: DataFrame) -> DataFrame:
     )
 
 
-def merged_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+def merged_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG, anchors: DataFrame | None = None) -> DataFrame:
     """Merged episode frames, the common input of every per-crash diagnostic."""
-    return merge_frames(episode_rows(frames, cfg=cfg))
+    return merge_frames(episode_rows(frames, anchors, cfg))

@@ -62,7 +62,7 @@ FROM enriched WHERE NOT known GROUP BY vehicle_model, dtc_number
 DTC_LIST_JSON_SQL = FAULT_ROWS_CTE + """,
 k AS (SELECT vin, crash_date, phase FROM (SELECT DISTINCT vin, crash_date FROM merged), (VALUES ('pre'), ('post')) p(phase)),
 l AS (SELECT vin, crash_date, phase,
-  to_json(list({'dtcNumber': dtc_number, 'dtcDescriptionCh': dtc_description_ch, 'dtcLevel': dtc_level, 'ECU': ecu}
+  to_json(list({'dtcNumber': dtc_number, 'ECU': ecu, 'dtcDescriptionCh': dtc_description_ch, 'dtcLevel': dtc_level}
     ORDER BY dtc_number, ecu))::VARCHAR AS dtc_list FROM enriched GROUP BY ALL)
 SELECT k.vin, k.crash_date, k.phase, coalesce(l.dtc_list, '[]') AS dtc_list FROM k LEFT JOIN l USING (vin, crash_date, phase)
 """
