@@ -22,8 +22,8 @@ def impact_severity_quantiles(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONF
     model with a third of all crashes is reduced before the shuffle; the rank
     error is at most ``1 / accuracy`` of the model's sample count.
     """
-    wide = summarize(merged, [*motion.peak_aggs(cfg), _model_at_impact()])
-    samples = wide.select(F.col("model_at_impact").alias("vehicle_model"), *motion.peak_columns(cfg)).where(
+    wide = motion.derive_peak(summarize(merged, [*motion.peak_aggs(cfg), _model_at_impact()]), cfg)
+    samples = wide.select(F.col("model_at_impact").alias("vehicle_model"), "magnitude").where(
         F.col("magnitude").isNotNull()
     )
     q = samples.groupBy("vehicle_model").agg(
@@ -35,8 +35,8 @@ def impact_severity_quantiles(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONF
 
 def impact_direction_distribution(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Crash counts per vehicle model and impact sector, with each sector's share of the model."""
-    wide = summarize(merged, [*motion.peak_aggs(cfg), _model_at_impact()])
-    peaks = wide.select(F.col("model_at_impact").alias("vehicle_model"), *motion.peak_columns(cfg))
+    wide = motion.derive_peak(summarize(merged, [*motion.peak_aggs(cfg), _model_at_impact()]), cfg)
+    peaks = wide.select(F.col("model_at_impact").alias("vehicle_model"), *motion.PEAK_COLUMNS)
     doa = peaks.select(
         "vehicle_model",
         motion.impact_direction_column(F.col("peak_lon"), F.col("peak_lat"), F.col("magnitude"), cfg).alias("doa"),
@@ -53,13 +53,9 @@ CHECK_NAMES = [
 ]
 
 
-def post_check_verdicts(cfg: CrashConfig = DEFAULT_CONFIG):
-    """Aggregates and 1/0/NULL verdict columns of every post-crash safety check (1 = passed)."""
-    aggs = [
-        *safety.window_aggs(cfg), *safety.hazard_aggs(cfg), *safety.high_voltage_aggs(cfg),
-        *safety.insulation_aggs(cfg), *safety.motor_aggs(cfg), *safety.tire_aggs(cfg),
-    ]
-    tires_ok = F.forall(safety.tire_array("post", cfg), lambda t: t["status"] == "ok").cast("int")
+def derive_post_checks(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """1/0/NULL verdict of every post-crash safety check (1 = passed), as ``check_<name>`` columns."""
+    df = safety.derive_tires(safety.derive_motors(df, cfg), cfg)
     verdicts = {
         "driver_window": safety.window_ok(F.col("window_driver"), cfg),
         "passenger_window": safety.window_ok(F.col("window_passenger"), cfg),
@@ -68,18 +64,24 @@ def post_check_verdicts(cfg: CrashConfig = DEFAULT_CONFIG):
         "hazard_lights": safety.hazard_ok(F.col("hazard_max_state"), cfg),
         "high_voltage": safety.high_voltage_ok(F.col("hv_state"), cfg),
         "insulation": safety.insulation_ok(F.col("insulation_min"), cfg),
-        "front_motor": safety.discharged(safety.motor_values("front", cfg), cfg),
-        "rear_motor": safety.discharged(safety.motor_values("rear", cfg), cfg),
-        "tires": tires_ok,
+        "front_motor": F.col("front_motor_discharged"),
+        "rear_motor": F.col("rear_motor_discharged"),
+        "tires": F.forall("post_tires", lambda t: t["status"] == "ok").cast("int"),
     }
-    return aggs, verdicts
+    return df.withColumns({f"check_{n}": v for n, v in verdicts.items()})
+
+
+POST_CHECK_AGGS = (
+    safety.window_aggs, safety.hazard_aggs, safety.high_voltage_aggs, safety.insulation_aggs,
+    safety.motor_aggs, safety.tire_aggs,
+)
 
 
 def safety_check_failure_rates(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per vehicle model and post-crash check: crashes where it was evaluated and where it failed."""
-    aggs, verdicts = post_check_verdicts(cfg)
-    wide = summarize(merged, [*aggs, _model_at_impact()])
-    checks = F.array(*[F.struct(F.lit(n).alias("check"), v.alias("verdict")) for n, v in verdicts.items()])
+    aggs = [a for f in POST_CHECK_AGGS for a in f(cfg)]
+    wide = derive_post_checks(summarize(merged, [*aggs, _model_at_impact()]), cfg)
+    checks = F.array(*[F.struct(F.lit(n).alias("check"), F.col(f"check_{n}").alias("verdict")) for n in CHECK_NAMES])
     rows = wide.select(F.col("model_at_impact").alias("vehicle_model"), F.inline(checks))
     return rows.groupBy("vehicle_model", "check").agg(
         F.count("verdict").alias("n_evaluated"),

@@ -93,26 +93,27 @@ def snapshot_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
     return [frames_desc(cfg.snapshot, SNAPSHOT_SIGNALS).alias("snapshot_frames")]
 
 
-def snapshot_columns(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
+def derive_snapshot(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Signed peaks of the latest samples and second-latest valid samples."""
     frames = F.col("snapshot_frames")
+    df = df.withColumns({f"snap_{s}": valid_values(frames, s, cfg.sentinel) for s in SNAPSHOT_SIGNALS})
 
     def vals(name: str) -> Column:
-        return valid_values(frames, name, cfg.sentinel)
-
-    return [
-        signed_peak(vals("vehspd"), cfg.motion_samples).alias("prev_vehspd"),
-        signed_peak(vals("pinionsteeragl"), cfg.motion_samples).alias("prev_pinionsteeragl"),
-        signed_peak(vals("pinionsteeraglspd"), cfg.motion_samples).alias("prev_pinionsteeraglspd"),
-        signed_peak(vals("vcuactgearlvr"), cfg.motion_samples).alias("prev_gear"),
-        signed_peak(vals("brkpedlperct"), cfg.pedal_samples).alias("prev_brkpedlperct"),
-        signed_peak(vals("vcuaccrpedlrat"), cfg.pedal_samples).alias("prev_vcuaccrpedlrat"),
-        nth_or_only(vals("lonaccr"), 1).alias("prev_lonaccr"),
-        nth_or_only(vals("lataccr"), 1).alias("prev_lataccr"),
-        nth_or_only(vals("brkpedlperct"), 1).alias("prev_brkpedlperct_crash"),
-        nth_or_only(vals("vcuaccrpedlrat"), 1).alias("prev_vcuaccrpedlrat_crash"),
-        nth_or_only(vals("drvrbucsts"), 1).alias("prev_belt"),
-    ]
+        return F.col(f"snap_{name}")
+
+    return df.withColumns({
+        "prev_vehspd": signed_peak(vals("vehspd"), cfg.motion_samples),
+        "prev_pinionsteeragl": signed_peak(vals("pinionsteeragl"), cfg.motion_samples),
+        "prev_pinionsteeraglspd": signed_peak(vals("pinionsteeraglspd"), cfg.motion_samples),
+        "prev_gear": signed_peak(vals("vcuactgearlvr"), cfg.motion_samples),
+        "prev_brkpedlperct": signed_peak(vals("brkpedlperct"), cfg.pedal_samples),
+        "prev_vcuaccrpedlrat": signed_peak(vals("vcuaccrpedlrat"), cfg.pedal_samples),
+        "prev_lonaccr": nth_or_only(vals("lonaccr"), 1),
+        "prev_lataccr": nth_or_only(vals("lataccr"), 1),
+        "prev_brkpedlperct_crash": nth_or_only(vals("brkpedlperct"), 1),
+        "prev_vcuaccrpedlrat_crash": nth_or_only(vals("vcuaccrpedlrat"), 1),
+        "prev_belt": nth_or_only(vals("drvrbucsts"), 1),
+    })
 
 
 SNAPSHOT_COLUMNS = [
@@ -123,7 +124,7 @@ SNAPSHOT_COLUMNS = [
 
 
 def pre_crash_snapshot(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summarize(merged, snapshot_aggs(cfg)).select(*KEY, *snapshot_columns(cfg))
+    return derive_snapshot(summarize(merged, snapshot_aggs(cfg)), cfg).select(*KEY, *SNAPSHOT_COLUMNS)
 
 
 def pedal_behaviour_column(brake: Column, accelerator: Column, cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
@@ -192,30 +193,28 @@ def driving_style_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
     ]
 
 
-def driving_style_columns(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
+def derive_driving_style(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Number of style conditions met and the resulting style label."""
     speeds = F.col("style_speeds")
     following = F.slice(speeds, 2, F.greatest(F.size(speeds) - 1, F.lit(0)))
     jumps = F.zip_with(following, speeds, lambda a, b: F.abs(a - b))
     n_jumps = F.size(F.filter(jumps, lambda j: j > cfg.speed_jump))
-    conditions = [
-        n_jumps >= cfg.min_speed_jumps,
-        F.col("style_vehspd_over"),
-        F.col("style_brkpedlperct_over"),
-        F.col("style_vcuaccrpedlrat_over"),
-        F.col("style_lataccr_over"),
-        F.col("style_lonaccr_over"),
+    flags = [
+        "style_vehspd_over", "style_brkpedlperct_over", "style_vcuaccrpedlrat_over",
+        "style_lataccr_over", "style_lonaccr_over",
     ]
-    n = sum((F.coalesce(c, F.lit(False)).cast("int") for c in conditions[1:]), conditions[0].cast("int"))
+    n = sum((F.col(c).cast("int") for c in flags), (n_jumps >= cfg.min_speed_jumps).cast("int"))
+    df = df.withColumn("n_conditions", n.cast("int"))
     style = (
-        F.when(n >= cfg.aggressive_conditions, "aggressive")
-        .when(n == 0, "very_smooth")
+        F.when(F.col("n_conditions") >= cfg.aggressive_conditions, "aggressive")
+        .when(F.col("n_conditions") == 0, "very_smooth")
         .otherwise("fairly_smooth")
     )
-    return [n.cast("int").alias("n_conditions"), style.alias("style")]
+    return df.withColumn("style", style)
 
 
 def driving_style(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summarize(merged, driving_style_aggs(cfg)).select(*KEY, *driving_style_columns(cfg))
+    return derive_driving_style(summarize(merged, driving_style_aggs(cfg)), cfg).select(*KEY, "n_conditions", "style")
 
 
 # ------------------------------------------------------ peak acceleration & DOA
@@ -231,7 +230,7 @@ def peak_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
     ]
 
 
-def peak_columns(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
+def derive_peak(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """The candidate of largest horizontal magnitude (earliest on ties), NULL when undecidable."""
     anchor = F.struct(F.col("t0").alias("ts"), F.col("peak_lon0").alias("lonaccr"), F.col("peak_lat0").alias("lataccr"))
     cands = F.concat(F.array(anchor), F.col("peak_before"))
@@ -248,17 +247,20 @@ def peak_columns(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
             c["lataccr"].alias("lat"),
         ),
     )
-    best = F.when(complete, F.array_max(ranked))
-    return [
-        best["ts"].alias("peak_ts"),
-        best["lon"].alias("peak_lon"),
-        best["lat"].alias("peak_lat"),
-        best["magnitude"].alias("magnitude"),
-    ]
+    df = df.withColumn("peak_best", F.when(complete, F.array_max(ranked)))
+    return df.withColumns({
+        "peak_ts": F.col("peak_best.ts"),
+        "peak_lon": F.col("peak_best.lon"),
+        "peak_lat": F.col("peak_best.lat"),
+        "magnitude": F.col("peak_best.magnitude"),
+    })
+
+
+PEAK_COLUMNS = ["peak_ts", "peak_lon", "peak_lat", "magnitude"]
 
 
 def peak_acceleration(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summarize(merged, peak_aggs(cfg)).select(*KEY, *peak_columns(cfg))
+    return derive_peak(summarize(merged, peak_aggs(cfg)), cfg).select(*KEY, *PEAK_COLUMNS)
 
 
 def impact_direction_column(lon: Column, lat: Column, magnitude: Column, cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
@@ -273,7 +275,7 @@ def impact_direction_column(lon: Column, lat: Column, magnitude: Column, cfg: Cr
 
 
 def impact_direction(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    peaks = peak_acceleration(merged, cfg)
+    peaks = derive_peak(summarize(merged, peak_aggs(cfg)), cfg)
     return peaks.select(*KEY, impact_direction_column(F.col("peak_lon"), F.col("peak_lat"), F.col("magnitude"), cfg).alias("doa"))
 
 
@@ -298,28 +300,40 @@ def driver_assist_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
     return cols
 
 
-def first_run(frames: Column, signal: str, lo: int, hi: int) -> tuple[Column, Column]:
-    """Start and end ``ts`` of the first unbroken run of frames whose code is in ``[lo, hi]``."""
-    flags = F.transform(frames, lambda e: F.coalesce(e[signal].between(lo, hi), F.lit(False)))
-    start = F.array_position(flags, True)
-    rest = F.slice(flags, F.greatest(start, F.lit(1)).cast("int"), F.size(flags))
-    gap = F.array_position(rest, False)
-    end = F.when(gap == 0, F.size(flags)).otherwise(start + gap - 2)
-    has_run = start > 0
-    return (
-        F.when(has_run, F.element_at(frames, start.cast("int"))["ts"]),
-        F.when(has_run, F.element_at(frames, end.cast("int"))["ts"]),
+def first_run(frames: Column, signal: str, lo: int, hi: int) -> Column:
+    """``struct(start, end)``: first and last ``ts`` of the first unbroken run with a code in ``[lo, hi]``.
+
+    One left-to-right fold over the time-ordered frames; any other value,
+    NULL included, ends the run.
+    """
+    init = F.struct(
+        F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("end"), F.lit(False).alias("done")
     )
 
+    def step(acc: Column, e: Column) -> Column:
+        active = F.coalesce(e[signal].between(lo, hi), F.lit(False))
+        extend = F.struct(F.coalesce(acc["start"], e["ts"]).alias("start"), e["ts"].alias("end"), F.lit(False).alias("done"))
+        close = F.struct(acc["start"].alias("start"), acc["end"].alias("end"), F.lit(True).alias("done"))
+        return F.when(acc["done"], acc).when(active, extend).when(acc["start"].isNotNull(), close).otherwise(acc)
+
+    return F.aggregate(frames, init, step)
+
 
-def driver_assist_columns(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
+def derive_driver_assist(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     frames = F.col("assist_frames")
-    cols = []
-    for name, (signal, lo, hi) in ASSIST_RUNS.items():
-        start, end = first_run(frames, signal, lo, hi)
-        cols += [start.alias(f"{name}_start"), end.alias(f"{name}_end")]
-    return cols + [F.col(n) for n in ASSIST_FLAGS]
+    df = df.withColumns({f"{name}_run": first_run(frames, sig, lo, hi) for name, (sig, lo, hi) in ASSIST_RUNS.items()})
+    cols = {}
+    for name in ASSIST_RUNS:
+        cols[f"{name}_start"] = F.col(f"{name}_run.start")
+        cols[f"{name}_end"] = F.col(f"{name}_run.end")
+    return df.withColumns(cols)
+
+
+ASSIST_COLUMNS = [
+    "noa_start", "noa_end", "acc_start", "acc_end", "lcc_start", "lcc_end", "aeb_start", "aeb_end",
+    "fcw_status", "aeb_status",
+]
 
 
 def driver_assist_activity(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    return summarize(merged, driver_assist_aggs(cfg)).select(*KEY, *driver_assist_columns(cfg))
+    return derive_driver_assist(summarize(merged, driver_assist_aggs(cfg)), cfg).select(*KEY, *ASSIST_COLUMNS)

@@ -112,69 +112,79 @@ def _tire_findings(tires: Column) -> tuple[Column, Column]:
     return ok, text
 
 
+def derive_findings(summary: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every per-crash finding derived from the summary row, in a few projection stages.
+
+    Intermediate arrays and structs are computed once and referenced by name,
+    so no large expression is evaluated (or planned) more than once.
+    """
+    df = motion.derive_snapshot(summary, cfg)
+    df = motion.derive_driving_style(df, cfg)
+    df = motion.derive_peak(df, cfg)
+    df = motion.derive_driver_assist(df, cfg)
+    df = safety.derive_motors(df, cfg)
+    df = safety.derive_tires(df, cfg)
+    df = df.withColumn("doors", safety.door_array())
+    pre_ok, pre_text = _tire_findings(F.col("pre_tires"))
+    post_ok, post_text = _tire_findings(F.col("post_tires"))
+    return df.withColumns({
+        **{f"window_{w}_ok": safety.window_ok(F.col(f"window_{w}"), cfg) for w in safety.WINDOWS},
+        "post_on_stsofindcr": safety.hazard_ok(F.col("hazard_max_state"), cfg),
+        "post_vcuhvst": safety.high_voltage_ok(F.col("hv_state"), cfg),
+        "post_hvbattinsulrn": F.col("insulation_min"),
+        "post_hvbattinsulrn_ok": safety.insulation_ok(F.col("insulation_min"), cfg),
+        "post_frntmotmodsts": F.col("front_motor_discharged"),
+        "post_remotmodsts": F.col("rear_motor_discharged"),
+        "exit_s": safety.exit_seconds(),
+        "prev_system_ok_tire": pre_ok,
+        "prev_failure_tire_list": pre_text,
+        "post_system_ok_tire": post_ok,
+        "post_failure_tire_list": post_text,
+        "post_impact_doa": motion.impact_direction_column(F.col("peak_lon"), F.col("peak_lat"), F.col("magnitude"), cfg),
+        "pedal_behaviour": motion.pedal_behaviour_column(F.col("prev_brkpedlperct_crash"), F.col("prev_vcuaccrpedlrat_crash"), cfg),
+        "prev_vehicle_status": motion.motion_status_column(F.col("prev_vehspd"), F.col("prev_gear"), cfg),
+        "belt_worn": motion.seat_belt_column(F.col("prev_belt")),
+    })
+
+
+FINDING_COLUMNS = [
+    *motion.VEHICLE_FACT_COLUMNS,
+    "basic_crash_accrsnsrazre", "basic_crash_accrsnsrazfrntle", "basic_crash_accrsnsrazfrntri",
+    *motion.PRE_CRASH_EXTREME_COLUMNS, *motion.SNAPSHOT_COLUMNS, "n_conditions", "style",
+    *motion.PEAK_COLUMNS, *motion.ASSIST_COLUMNS,
+    *[f"window_{w}" for w in safety.WINDOWS], *[f"window_{w}_ok" for w in safety.WINDOWS],
+    "hazard_max_state", "post_on_stsofindcr", "hv_state", "post_vcuhvst", "post_hvbattinsulrn",
+    "post_hvbattinsulrn_ok", "front_motor_values", "rear_motor_values", "post_frntmotmodsts",
+    "post_remotmodsts", "doors", "exit_s", "pre_tires", "post_tires", "prev_system_ok_tire",
+    "prev_failure_tire_list", "post_system_ok_tire", "post_failure_tire_list", "post_impact_doa",
+    "pedal_behaviour", "prev_vehicle_status", "belt_worn",
+    "anchor_ambtraw", "anchor_soft_version", "model_at_impact",
+]
+
+
 def crash_findings(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every finding of every crash, named as in the report, plus the working columns sections need."""
     summary = crash_summary(merged, cfg)
     faults_per_crash = crash_faults(summary, mapping, cfg)
-    pre_tires_ok, pre_tires_text = _tire_findings(safety.tire_array("pre", cfg))
-    post_tires_ok, post_tires_text = _tire_findings(safety.tire_array("post", cfg))
-    front_values, rear_values = safety.motor_values("front", cfg), safety.motor_values("rear", cfg)
-    base = summary.select(
-        *KEY, "t0",
-        *motion.VEHICLE_FACT_COLUMNS,
-        "basic_crash_accrsnsrazre", "basic_crash_accrsnsrazfrntle", "basic_crash_accrsnsrazfrntri",
-        *motion.PRE_CRASH_EXTREME_COLUMNS,
-        *motion.snapshot_columns(cfg),
-        *motion.driving_style_columns(cfg),
-        *motion.peak_columns(cfg),
-        *motion.driver_assist_columns(cfg),
-        *[F.col(f"window_{w}").alias(f"window_{w}") for w in safety.WINDOWS],
-        *[safety.window_ok(F.col(f"window_{w}"), cfg).alias(f"window_{w}_ok") for w in safety.WINDOWS],
-        F.col("hazard_max_state"),
-        safety.hazard_ok(F.col("hazard_max_state"), cfg).alias("post_on_stsofindcr"),
-        F.col("hv_state"),
-        safety.high_voltage_ok(F.col("hv_state"), cfg).alias("post_vcuhvst"),
-        F.col("insulation_min").alias("post_hvbattinsulrn"),
-        safety.insulation_ok(F.col("insulation_min"), cfg).alias("post_hvbattinsulrn_ok"),
-        front_values.alias("front_motor_values"),
-        rear_values.alias("rear_motor_values"),
-        safety.discharged(front_values, cfg).alias("post_frntmotmodsts"),
-        safety.discharged(rear_values, cfg).alias("post_remotmodsts"),
-        safety.door_array().alias("doors"),
-        safety.exit_seconds().alias("exit_s"),
-        safety.tire_array("pre", cfg).alias("pre_tires"),
-        safety.tire_array("post", cfg).alias("post_tires"),
-        pre_tires_ok.alias("prev_system_ok_tire"),
-        pre_tires_text.alias("prev_failure_tire_list"),
-        post_tires_ok.alias("post_system_ok_tire"),
-        post_tires_text.alias("post_failure_tire_list"),
-        F.col("anchor_ambtraw"), F.col("anchor_soft_version"), F.col("model_at_impact"),
-    )
+    base = derive_findings(summary, cfg).select(*KEY, "t0", *FINDING_COLUMNS)
     joined = base.join(faults_per_crash, on=KEY, how="left")
     ignore = {"ignoreNullFields": "false"}
-    cols = [F.col(c) for c in base.columns]
+    extra = {}
     for p, name in (("pre", "prev_dtc_list"), ("post", "post_dtc_list")):
-        cols.append(F.to_json(F.coalesce(F.col(f"{p}_items"), F.array()), ignore).alias(name))
-    for system, column in (("brake", "brake"), ("steer", "steer"), ("power", "power")):
+        extra[name] = F.to_json(F.coalesce(F.col(f"{p}_items"), F.array()), ignore)
+    for system in faults.SYSTEMS:
         found = F.coalesce(F.col(f"{system}_faults"), F.array())
-        cols.append(F.when(F.size(found) == 0, 1).otherwise(0).cast("int").alias(f"prev_system_ok_{column}"))
-        cols.append(
-            F.when(F.size(found) > 0, F.array_join(F.transform(found, lambda x: x["text"]), "\n")).alias(
-                f"prev_dtc_discription_{column}"
-            )
+        extra[f"prev_system_ok_{system}"] = F.when(F.size(found) == 0, 1).otherwise(0).cast("int")
+        extra[f"prev_dtc_discription_{system}"] = F.when(
+            F.size(found) > 0, F.array_join(F.transform(found, lambda x: x["text"]), "\n")
         )
-    findings = joined.select(*cols)
-    findings = findings.select(
-        "*",
-        motion.impact_direction_column(F.col("peak_lon"), F.col("peak_lat"), F.col("magnitude"), cfg).alias("post_impact_doa"),
-        motion.pedal_behaviour_column(F.col("prev_brkpedlperct_crash"), F.col("prev_vcuaccrpedlrat_crash"), cfg).alias("pedal_behaviour"),
-        motion.motion_status_column(F.col("prev_vehspd"), F.col("prev_gear"), cfg).alias("prev_vehicle_status"),
-        motion.seat_belt_column(F.col("prev_belt")).alias("belt_worn"),
-        F.col("window_driver_ok").alias("post_win_open_perct_driver_ok"),
-        F.col("window_passenger_ok").alias("post_win_open_perct_pass_ok"),
-        F.col("window_rear_left_ok").alias("post_win_open_perct_rearleft_ok"),
-        F.col("window_rear_right_ok").alias("post_win_open_perct_rearright_ok"),
-    )
+    extra.update({
+        "post_win_open_perct_driver_ok": F.col("window_driver_ok"),
+        "post_win_open_perct_pass_ok": F.col("window_passenger_ok"),
+        "post_win_open_perct_rearleft_ok": F.col("window_rear_left_ok"),
+        "post_win_open_perct_rearright_ok": F.col("window_rear_right_ok"),
+    })
+    findings = joined.select(*[F.col(c) for c in base.columns], *[v.alias(k) for k, v in extra.items()])
     return findings.select("*", *fault_summary_columns(cfg))
 
 

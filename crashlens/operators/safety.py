@@ -121,15 +121,20 @@ def discharged(values: Column, cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
     )
 
 
+def derive_motors(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mode-value text and discharge verdict of each motor."""
+    df = df.withColumns({f"{m}_motor_values": motor_values(m, cfg) for m in MOTORS})
+    return df.withColumns({f"{m}_motor_discharged": discharged(F.col(f"{m}_motor_values"), cfg) for m in MOTORS})
+
+
 def values_around_impact(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    wide = summarize(merged, motor_aggs(cfg))
-    return _unpivot(wide, "motor", [(m, [motor_values(m, cfg)]) for m in MOTORS], ["values"])
+    wide = derive_motors(summarize(merged, motor_aggs(cfg)), cfg)
+    return _unpivot(wide, "motor", [(m, [F.col(f"{m}_motor_values")]) for m in MOTORS], ["values"])
 
 
 def motor_discharge_check(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    wide = summarize(merged, motor_aggs(cfg))
-    items = [(m, [discharged(motor_values(m, cfg), cfg)]) for m in MOTORS]
-    return _unpivot(wide, "motor", items, ["discharged"])
+    wide = derive_motors(summarize(merged, motor_aggs(cfg)), cfg)
+    return _unpivot(wide, "motor", [(m, [F.col(f"{m}_motor_discharged")]) for m in MOTORS], ["discharged"])
 
 
 # ---------------------------------------------------------------------- doors
@@ -177,8 +182,8 @@ def door_array() -> Column:
 
 
 def door_status(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    wide = summarize(merged, door_aggs(cfg))
-    return wide.select(*KEY, F.inline(door_array()))
+    wide = summarize(merged, door_aggs(cfg)).withColumn("doors", door_array())
+    return wide.select(*KEY, F.inline("doors"))
 
 
 def door_groups(doors: Column) -> Column:
@@ -200,8 +205,8 @@ def door_groups(doors: Column) -> Column:
 
 
 def door_status_groups(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    wide = summarize(merged, door_aggs(cfg))
-    return wide.select(*KEY, F.inline(door_groups(door_array())))
+    wide = summarize(merged, door_aggs(cfg)).withColumn("doors", door_array())
+    return wide.select(*KEY, F.inline(door_groups(F.col("doors"))))
 
 
 def exit_seconds() -> Column:
@@ -225,15 +230,27 @@ def tire_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
     return cols
 
 
-def tire_state(phase: str, tire: str, cfg: CrashConfig = DEFAULT_CONFIG) -> tuple[Column, Column, Column]:
-    """Status, lowest reading below range and highest reading above range."""
-    src = TIRES[tire]
-    readings = F.filter(
-        F.transform(F.col(f"tire_{phase}_frames"), lambda e: e[src]), lambda x: x.isNotNull() & ~F.isnan(x)
+def tire_fold(frames: Column, src: str, cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
+    """``struct(in_band, low, high)`` over a tire's readings (NULL and NaN ignored) in one pass."""
+    init = F.struct(
+        F.lit(False).alias("in_band"), F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high")
     )
-    in_band = F.exists(readings, lambda x: x.between(cfg.tire_min, cfg.tire_max))
-    low = F.array_min(F.filter(readings, lambda x: x < cfg.tire_min))
-    high = F.array_max(F.filter(readings, lambda x: x > cfg.tire_max))
+
+    def step(acc: Column, e: Column) -> Column:
+        x = e[src]
+        ok = x.isNotNull() & ~F.isnan(x)
+        return F.struct(
+            (acc["in_band"] | (ok & x.between(cfg.tire_min, cfg.tire_max))).alias("in_band"),
+            F.when(ok & (x < cfg.tire_min), F.least(acc["low"], x)).otherwise(acc["low"]).alias("low"),
+            F.when(ok & (x > cfg.tire_max), F.greatest(acc["high"], x)).otherwise(acc["high"]).alias("high"),
+        )
+
+    return F.aggregate(frames, init, step)
+
+
+def tire_state(fold: Column) -> tuple[Column, Column, Column]:
+    """Status, lowest reading below range and highest reading above range, from a tire fold."""
+    in_band, low, high = fold["in_band"], fold["low"], fold["high"]
     status = (
         F.when(~in_band, "signal_lost")
         .when(low.isNotNull() & high.isNotNull(), "low_high")
@@ -244,21 +261,24 @@ def tire_state(phase: str, tire: str, cfg: CrashConfig = DEFAULT_CONFIG) -> tupl
     return status, F.when(in_band, low), F.when(in_band, high)
 
 
-def tire_array(phase: str, cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
-    items = []
-    for tire in TIRES:
-        status, low, high = tire_state(phase, tire, cfg)
-        items.append(F.struct(F.lit(tire).alias("tire"), status.alias("status"), low.alias("low_min"), high.alias("high_max")))
-    return F.array(*items)
+def derive_tires(df: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``pre_tires`` and ``post_tires``: arrays of ``struct(tire, status, low_min, high_max)``."""
+    folds = {
+        f"tire_{p}_{t}": tire_fold(F.col(f"tire_{p}_frames"), src, cfg) for p in ("pre", "post") for t, src in TIRES.items()
+    }
+    df = df.withColumns(folds)
+    arrays = {}
+    for phase in ("pre", "post"):
+        items = []
+        for tire in TIRES:
+            status, low, high = tire_state(F.col(f"tire_{phase}_{tire}"))
+            items.append(F.struct(F.lit(tire).alias("tire"), status.alias("status"), low.alias("low_min"), high.alias("high_max")))
+        arrays[f"{phase}_tires"] = F.array(*items)
+    return df.withColumns(arrays)
 
 
 def tire_health(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    wide = summarize(merged, tire_aggs(cfg))
-    phases = F.array(
-        *[
-            F.struct(F.lit(p).alias("phase"), tire_array(p, cfg).alias("tires"))
-            for p in ("pre", "post")
-        ]
-    )
+    wide = derive_tires(summarize(merged, tire_aggs(cfg)), cfg)
+    phases = F.array(*[F.struct(F.lit(p).alias("phase"), F.col(f"{p}_tires").alias("tires")) for p in ("pre", "post")])
     per_phase = wide.select(*KEY, F.inline(phases))
     return per_phase.select(*KEY, "phase", F.inline("tires"))

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crashlens.operators import clustering, orders
-from crashlens.operators.motion import PRE_CRASH_EXTREME_COLUMNS, peak_aggs, peak_columns, pre_crash_extremes_aggs
+from crashlens.operators.motion import derive_peak, peak_aggs, pre_crash_extremes_aggs
 from crashlens.operators.publish import write_snapshot
 from crashlens.operators.summary import summarize
 from crashlens.operators.episodes import merged_episodes
@@ -100,8 +100,8 @@ def point_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crash_feature_clusters(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Two severity clusters of crashes by top speed, impact magnitude and braking deceleration."""
     merged = merged_episodes(read_frames(spark, tables_dir), cfg)
-    wide = summarize(merged, [*pre_crash_extremes_aggs(cfg), *peak_aggs(cfg)])
-    feats = wide.select(*KEY, *PRE_CRASH_EXTREME_COLUMNS, *peak_columns(cfg)).select(
+    wide = derive_peak(summarize(merged, [*pre_crash_extremes_aggs(cfg), *peak_aggs(cfg)]), cfg)
+    feats = wide.select(
         *KEY, F.array(F.col("prev_max_speed"), F.col("magnitude"), F.abs(F.col("prev_min_lonaccr"))).alias("features")
     )
     kept = clustering.complete_points(feats)
