@@ -10,11 +10,11 @@ value of each signal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import is_fractional, present
-from crashlens.operators.plan_utils import bounded_row_count, materialize
+from crashlens.operators.plan_utils import is_small, materialize
 from crashlens.schema import KEY, SIGNAL_TYPES
 
 
@@ -55,7 +55,7 @@ def anchor_conflicts(anchors: DataFrame) -> DataFrame:
 
 def crash_anchors(frames: DataFrame) -> DataFrame:
     """First impacts computed once into the shared checkpoint folder (one small row per crash)."""
-    return materialize(first_impact(frames))
+    return materialize(first_impact(frames), "crash_anchors")
 
 
 def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -70,7 +70,7 @@ def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: Crash
     if anchors is None:
         anchors = crash_anchors(frames)
     anchors = anchors.select(*KEY, "t0")
-    if bounded_row_count(anchors, cfg.max_broadcast_rows) <= cfg.max_broadcast_rows:
+    if is_small(anchors, cfg.max_broadcast_rows):
         anchors = F.broadcast(anchors)
     lo, hi = cfg.episode
     rows = frames.join(anchors, on=KEY, how="inner").where(
@@ -90,21 +90,32 @@ def merge_frames(rows: DataFrame) -> DataFrame:
     Each signal takes, among the rows whose value is neither NULL nor NaN,
     the value of the row with the largest ``seq`` (the sentinel counts as a
     value).  Fault-code text is split on ``/`` and united into a sorted,
-    distinct ``dtc_parts`` array.  All aggregates are partial (map-side
-    combinable), so a timestamp with many repeated rows is reduced before the
-    shuffle.
+    distinct ``dtc_parts`` array.
+
+    Two aggregates run side by side on the same keys: numeric signals in a
+    code-generated hash aggregate (fixed-width buffers), and the text signals,
+    row count and fault parts in an object aggregate.  Both are partial
+    (combined map-side), so a timestamp with many repeated rows is reduced
+    before the shuffle, and both come out hash-partitioned on the same keys,
+    so joining them back needs no further exchange.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for name in SIGNAL_TYPES:
+    group = [*KEY, "ts", "t0"]
+
+    def latest_present(name: str) -> Column:
         keep = present(F.col(name), is_fractional(name))
-        aggs.append(F.max_by(F.col(name), F.when(keep, F.col("seq"))).alias(name))
+        return F.max_by(F.col(name), F.when(keep, F.col("seq"))).alias(name)
+
+    numeric = [n for n, t in SIGNAL_TYPES.items() if not isinstance(t, T.StringType)]
+    text = [n for n, t in SIGNAL_TYPES.items() if isinstance(t, T.StringType)]
+    numbers = rows.groupBy(*group).agg(*[latest_present(n) for n in numeric])
     parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")))
-    aggs.append(F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts"))
-    return (
-        rows.groupBy(*KEY, "ts", "t0")
-        .agg(*aggs)
-        .withColumn("dt", F.col("ts") - F.col("t0"))
+    texts = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[latest_present(n) for n in text],
+        F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts"),
     )
+    merged = numbers.join(texts, on=group, how="inner")
+    return merged.select(*group, "n_rows", *SIGNAL_TYPES, "dtc_parts").withColumn("dt", F.col("ts") - F.col("t0"))
 
 
 def merged_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG, anchors: DataFrame | None = None) -> DataFrame:

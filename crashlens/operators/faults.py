@@ -34,7 +34,11 @@ def fault_aggs(cfg: CrashConfig = DEFAULT_CONFIG) -> list[Column]:
 
 
 def fault_rows(summary: DataFrame) -> DataFrame:
-    """One row per crash, phase, code and ECU name: ``vin, crash_date, phase, vehicle_model, dtc_number, ecu``."""
+    """One row per crash, phase, code and ECU name: ``vin, crash_date, phase, vehicle_model, dtc_number, ecu``.
+
+    Parsing and de-duplication happen inside each (crash, phase) row, so the
+    rows keep the summary's partitioning on the crash key and need no shuffle.
+    """
     phases = F.array(
         *[
             F.struct(
@@ -46,9 +50,18 @@ def fault_rows(summary: DataFrame) -> DataFrame:
         ]
     )
     per_phase = summary.select(*KEY, F.inline(phases))
-    parts = per_phase.select(*KEY, "phase", "vehicle_model", F.explode("parts").alias("part"))
-    entries = parts.select(*KEY, "phase", "vehicle_model", F.inline(fault_entries(F.col("part"))))
-    return entries.select(*KEY, "phase", "vehicle_model", "dtc_number", F.explode("ecus").alias("ecu")).distinct()
+    pairs = F.flatten(
+        F.transform(
+            F.col("parts"),
+            lambda part: F.flatten(
+                F.transform(
+                    fault_entries(part),
+                    lambda e: F.transform(e["ecus"], lambda n: F.struct(e["dtc_number"].alias("dtc_number"), n.alias("ecu"))),
+                )
+            ),
+        )
+    )
+    return per_phase.select(*KEY, "phase", "vehicle_model", F.inline(F.array_distinct(pairs)))
 
 
 def dtc_union_from(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import at_anchor
 from crashlens.functions.text import card_title, iso_time_utc8, report_id
 from crashlens.operators import faults, motion, safety
-from crashlens.operators.plan_utils import broadcast_if_small
+from crashlens.operators.plan_utils import broadcast_if_small, materialize
 from crashlens.operators.summary import summarize
 from crashlens.schema import DEC, KEY, REPORT_SCHEMA
 
@@ -164,7 +164,9 @@ FINDING_COLUMNS = [
 
 def crash_findings(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every finding of every crash, named as in the report, plus the working columns sections need."""
-    summary = crash_summary(merged, cfg)
+    # One small row per crash, read by two branches: computed once and kept
+    # hash-partitioned by the crash key, so the branches join back without a shuffle.
+    summary = materialize(crash_summary(merged, cfg), "crash_summary")
     faults_per_crash = crash_faults(summary, mapping, cfg)
     base = derive_findings(summary, cfg).select(*KEY, "t0", *FINDING_COLUMNS)
     joined = base.join(faults_per_crash, on=KEY, how="left")

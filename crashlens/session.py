@@ -20,6 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Wide per-crash aggregates generate large methods; on HotSpot, methods over
+    # 8000 bytes are never JIT-compiled, so fall back to smaller generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep per-task object aggregation in hashed form for more groups before
+    # switching to sort-based aggregation.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 
