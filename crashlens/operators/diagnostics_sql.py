@@ -313,3 +313,42 @@ FROM fl LEFT JOIN noa USING (vin, crash_date) LEFT JOIN acc USING (vin, crash_da
 LEFT JOIN lcc USING (vin, crash_date) LEFT JOIN aeb USING (vin, crash_date)
 """
 )
+
+DOOR_STATUS_GROUPS_SQL = "WITH ds AS (" + DOOR_STATUS_SQL + """),
+d AS (SELECT *, CASE door WHEN 'driver' THEN 1 WHEN 'passenger' THEN 2 WHEN 'rear_left' THEN 3 ELSE 4 END AS idx FROM ds),
+g AS (SELECT vin, crash_date, status, open_s, min(idx) AS first_idx, list(door ORDER BY idx) AS doors
+      FROM d GROUP BY vin, crash_date, status, open_s)
+SELECT vin, crash_date, CAST(row_number() OVER (PARTITION BY vin, crash_date ORDER BY first_idx) AS INTEGER) AS group_no,
+  doors, status, open_s FROM g
+"""
+
+REPORT_ENVIRONMENT_SQL = MERGED_FRAMES_CTE + """
+SELECT vin, crash_date, min(t0) AS t0, max(ambtraw) FILTER (WHERE dt = 0) AS env_ambrawt,
+  CAST(NULL AS VARCHAR) AS env_weather, CAST(NULL AS VARCHAR) AS env_wet, CAST(NULL AS VARCHAR) AS env_wind_speed,
+  CAST(NULL AS VARCHAR) AS env_visibility
+FROM merged GROUP BY vin, crash_date
+"""
+
+IMPACT_DIRECTION_DISTRIBUTION_SQL = "WITH doa AS (" + IMPACT_DIRECTION_SQL + "), model AS (" + MERGED_FRAMES_CTE + """
+SELECT vin, crash_date, max(vehicle_model) FILTER (WHERE dt = 0) AS vehicle_model FROM merged GROUP BY vin, crash_date),
+c AS (SELECT m.vehicle_model, d.doa, count(*) AS n_episodes FROM doa d JOIN model m USING (vin, crash_date) GROUP BY ALL)
+SELECT vehicle_model, doa, n_episodes, n_episodes / sum(n_episodes) OVER (PARTITION BY vehicle_model) AS share FROM c
+"""
+
+SAFETY_CHECK_FAILURE_RATES_SQL = (
+    "WITH w AS (" + WINDOW_DROP_CHECK_SQL + "), h AS (" + HAZARD_LIGHT_CHECK_SQL + "), v AS (" + HIGH_VOLTAGE_CHECK_SQL
+    + "), i AS (" + INSULATION_CHECK_SQL + "), mo AS (" + MOTOR_DISCHARGE_CHECK_SQL + "), t AS (" + TIRE_HEALTH_SQL
+    + "), model AS (" + MERGED_FRAMES_CTE + """
+SELECT vin, crash_date, max(vehicle_model) FILTER (WHERE dt = 0) AS vehicle_model FROM merged GROUP BY vin, crash_date),
+checks AS (
+  SELECT vin, crash_date, CASE "window" WHEN 'driver' THEN 'driver_window' WHEN 'passenger' THEN 'passenger_window'
+    WHEN 'rear_left' THEN 'rear_left_window' ELSE 'rear_right_window' END AS "check", ok AS verdict FROM w
+  UNION ALL SELECT vin, crash_date, 'hazard_lights', ok FROM h
+  UNION ALL SELECT vin, crash_date, 'high_voltage', ok FROM v
+  UNION ALL SELECT vin, crash_date, 'insulation', ok FROM i
+  UNION ALL SELECT vin, crash_date, motor || '_motor', discharged FROM mo
+  UNION ALL SELECT vin, crash_date, 'tires', CASE WHEN bool_and(status = 'ok') THEN 1 ELSE 0 END FROM t WHERE phase = 'post' GROUP BY vin, crash_date)
+SELECT m.vehicle_model, c."check", count(c.verdict) AS n_evaluated, count(*) FILTER (WHERE c.verdict = 0) AS n_failed
+FROM checks c JOIN model m USING (vin, crash_date) GROUP BY m.vehicle_model, c."check"
+"""
+)

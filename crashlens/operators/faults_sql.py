@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crashlens.operators import diagnostics_sql as _d
 from crashlens.operators.diagnostics_sql import MERGED_FRAMES_CTE
 
 # Fault rows per crash, phase, code and ECU name, with the phase's vehicle model.
@@ -94,3 +95,31 @@ named AS (
   WHERE json_type(e) = 'VARCHAR')
 SELECT code AS dtc_number, count(DISTINCT vin) AS n_vehicles_est FROM named GROUP BY code
 """
+
+
+FAULT_SUMMARIES_SQL = (
+    "WITH sh AS (" + SYSTEM_HEALTH_SQL + "), t AS (" + _d.TIRE_HEALTH_SQL + "), w AS (" + _d.WINDOW_DROP_CHECK_SQL
+    + "), h AS (" + _d.HAZARD_LIGHT_CHECK_SQL + "), v AS (" + _d.HIGH_VOLTAGE_CHECK_SQL + "), i AS (" + _d.INSULATION_CHECK_SQL
+    + "), mo AS (" + _d.MOTOR_DISCHARGE_CHECK_SQL + """),
+s AS (SELECT vin, crash_date, max(ok) FILTER (WHERE system = 'brake') AS brake, max(ok) FILTER (WHERE system = 'steer') AS steer,
+      max(ok) FILTER (WHERE system = 'power') AS power FROM sh GROUP BY ALL),
+tp AS (SELECT vin, crash_date, bool_or(status <> 'ok') FILTER (WHERE phase = 'pre') AS pre_bad,
+       bool_or(status <> 'ok') FILTER (WHERE phase = 'post') AS post_bad FROM t GROUP BY ALL),
+ww AS (SELECT vin, crash_date, max(ok) FILTER (WHERE "window" = 'driver') AS wd, max(ok) FILTER (WHERE "window" = 'passenger') AS wp,
+       max(ok) FILTER (WHERE "window" = 'rear_left') AS wl, max(ok) FILTER (WHERE "window" = 'rear_right') AS wr FROM w GROUP BY ALL),
+mm AS (SELECT vin, crash_date, max(discharged) FILTER (WHERE motor = 'front') AS fm, max(discharged) FILTER (WHERE motor = 'rear') AS rm
+       FROM mo GROUP BY ALL),
+lists AS (SELECT s.vin, s.crash_date,
+  concat_ws(', ', CASE WHEN s.brake = 0 THEN 'brake system' END, CASE WHEN s.steer = 0 THEN 'steering system' END,
+            CASE WHEN s.power = 0 THEN 'power system' END, CASE WHEN tp.pre_bad THEN 'tires' END) AS pre,
+  concat_ws(', ', CASE WHEN ww.wd = 0 THEN 'driver window' END, CASE WHEN ww.wp = 0 THEN 'passenger window' END,
+            CASE WHEN ww.wl = 0 THEN 'rear left window' END, CASE WHEN ww.wr = 0 THEN 'rear right window' END,
+            CASE WHEN h.ok = 0 THEN 'hazard lights' END, CASE WHEN i.ok = 0 THEN 'insulation' END,
+            CASE WHEN v.ok = 0 THEN 'high voltage' END, CASE WHEN mm.fm = 0 THEN 'front motor discharge' END,
+            CASE WHEN mm.rm = 0 THEN 'rear motor discharge' END, CASE WHEN tp.post_bad THEN 'tires' END) AS post
+  FROM s JOIN tp USING (vin, crash_date) JOIN ww USING (vin, crash_date) JOIN h USING (vin, crash_date)
+  JOIN v USING (vin, crash_date) JOIN i USING (vin, crash_date) JOIN mm USING (vin, crash_date))
+SELECT vin, crash_date, CASE WHEN pre = '' THEN 'no fault' ELSE pre END AS pre_summary,
+  CASE WHEN post = '' THEN 'no fault' ELSE post END AS post_summary FROM lists
+"""
+)

@@ -50,3 +50,52 @@ SELECT vin, crash_date, t0,
   || '+08:00' AS basic_crash_time
 FROM t
 """
+
+RECIPIENT_REFRESH_SQL = """
+WITH l AS (SELECT string_agg(trim(coalesce(line, ''), ''''), ',' ORDER BY line_no, line_id) AS value
+           FROM recipient_lines WHERE list_name = 'recipients_pro')
+SELECT r.id, r.vin, r.crash_date, r.reportid, r.ts, l.value AS user_list FROM crash_reports r LEFT JOIN l ON true
+"""
+
+REPORT_SCHEMA_EVOLUTION_SQL = """
+SELECT id, vin, reportid,
+  CASE WHEN regexp_full_match(trim(post_frntmotmodsts, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+(\\.[0-9]*)?')
+       THEN TRY_CAST(trunc(CAST(trim(post_frntmotmodsts, ' ' || chr(9) || chr(10) || chr(13)) AS DECIMAL(38, 10))) AS INTEGER) END AS post_frntmotmodsts,
+  CASE WHEN regexp_full_match(trim(post_remotmodsts, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+(\\.[0-9]*)?')
+       THEN TRY_CAST(trunc(CAST(trim(post_remotmodsts, ' ' || chr(9) || chr(10) || chr(13)) AS DECIMAL(38, 10))) AS INTEGER) END AS post_remotmodsts,
+  CAST(NULL AS VARCHAR) AS basic_swrt, CAST(NULL AS VARCHAR) AS post_summary, CAST(NULL AS DECIMAL(18, 4)) AS prev_brkpedlperct_crash,
+  CAST(NULL AS INTEGER) AS post_hvbattinsulrn_ok, CAST(NULL AS BIGINT) AS figure_noa_start, prev_max_speed
+FROM crash_reports
+"""
+
+REPORT_NOTIFICATIONS_SQL = """
+SELECT id, reportid, json_object('businessType', business_type, 'reportId', reportid, 'vin', vin, 'level', level,
+  'triggerTime', ts, 'happenLocation', basic_crash_location, 'cardTitle', card_title, 'userList', user_list)::VARCHAR AS message
+FROM crash_reports
+"""
+
+REPORT_UPSERT_SQL = """
+WITH u AS (SELECT vin, crash_date, warning_id AS reportid, trigger_ts AS ts, vid, warning_id AS warningid, location AS basic_crash_location
+           FROM (SELECT *, row_number() OVER (PARTITION BY vin, crash_date, warning_id, trigger_ts ORDER BY received_at DESC, request_id DESC) AS rn
+                 FROM crash_requests) WHERE rn = 1)
+SELECT coalesce(s.vin, u.vin) AS vin, coalesce(s.crash_date, u.crash_date) AS crash_date, coalesce(s.reportid, u.reportid) AS reportid,
+  coalesce(s.ts, u.ts) AS ts,
+  CASE WHEN u.vin IS NOT NULL THEN u.vid ELSE s.vid END AS vid,
+  CASE WHEN u.vin IS NOT NULL THEN u.warningid ELSE s.warningid END AS warningid,
+  CASE WHEN u.vin IS NOT NULL THEN u.basic_crash_location ELSE s.basic_crash_location END AS basic_crash_location,
+  s.basic_driving_style, s.prev_max_speed
+FROM crash_reports s FULL OUTER JOIN u ON s.vin = u.vin AND s.crash_date = u.crash_date AND s.reportid = u.reportid AND s.ts = u.ts
+"""
+
+REPORT_PUBLISH_COPIES_SQL = """
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vin, crash_date, warningid, ts ORDER BY update_time DESC, id DESC) AS rn
+           FROM crash_reports WHERE reportid IN (warningid || '_dev', warningid || '_pre', warningid || '_branch')) WHERE rn = 1)
+SELECT coalesce(s.vin, c.vin) AS vin, coalesce(s.crash_date, c.crash_date) AS crash_date, coalesce(s.reportid, c.warningid) AS reportid,
+  coalesce(s.ts, c.ts) AS ts,
+  CASE WHEN c.vin IS NOT NULL THEN c.warningid ELSE s.warningid END AS warningid,
+  s.user_list,
+  CASE WHEN c.vin IS NOT NULL THEN c.card_title ELSE s.card_title END AS card_title,
+  CASE WHEN c.vin IS NOT NULL THEN c.basic_driving_style ELSE s.basic_driving_style END AS basic_driving_style,
+  CASE WHEN c.vin IS NOT NULL THEN c.prev_max_speed ELSE s.prev_max_speed END AS prev_max_speed
+FROM crash_reports s FULL OUTER JOIN c ON s.vin = c.vin AND s.crash_date = c.crash_date AND s.reportid = c.warningid AND s.ts = c.ts
+"""

@@ -57,6 +57,16 @@ CASES = {
     "repurchase_cycle": (studies.repurchase_cycle, studies_sql.REPURCHASE_CYCLE_SQL),
     "whiten_features": (studies.whiten_features, studies_sql.WHITEN_FEATURES_SQL),
     "cluster_assign": (studies.cluster_assign, studies_sql.CLUSTER_ASSIGN_SQL),
+    "door_status_groups": (crashes.door_status_groups, diagnostics_sql.DOOR_STATUS_GROUPS_SQL),
+    "report_environment": (reports.report_environment, diagnostics_sql.REPORT_ENVIRONMENT_SQL),
+    "impact_direction_distribution": (crashes.impact_direction_distribution, diagnostics_sql.IMPACT_DIRECTION_DISTRIBUTION_SQL),
+    "safety_check_failure_rates": (crashes.safety_check_failure_rates, diagnostics_sql.SAFETY_CHECK_FAILURE_RATES_SQL),
+    "fault_summaries": (crashes.fault_summaries, faults_sql.FAULT_SUMMARIES_SQL),
+    "recipient_refresh": (reports.recipient_refresh, requests_sql.RECIPIENT_REFRESH_SQL),
+    "report_schema_evolution": (reports.report_schema_evolution, requests_sql.REPORT_SCHEMA_EVOLUTION_SQL),
+    "report_notifications": (reports.report_notifications, requests_sql.REPORT_NOTIFICATIONS_SQL),
+    "report_upsert": (reports.report_upsert, requests_sql.REPORT_UPSERT_SQL),
+    "report_publish_copies": (reports.report_publish_copies, requests_sql.REPORT_PUBLISH_COPIES_SQL),
 }
 
 
@@ -67,4 +77,4 @@ def test_matches_reference_sql(spark, name, table_set):
 
     tables = os.path.join(data_root(), table_set)
     job, sql = CASES[name]
-    assert_same(job(spark, tables), tables, sql, json_cols=("dtc_list",))
+    assert_same(job(spark, tables), tables, sql, json_cols=("dtc_list", "message"))
