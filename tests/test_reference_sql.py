@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from crashlens.operators import diagnostics_sql, episodes_sql, faults_sql, requests_sql, studies_sql
-from crashlens.plans import crashes, reports, studies
+from crashlens.operators import diagnostics_sql, dictionary_sql, episodes_sql, faults_sql, requests_sql, studies_sql
+from crashlens.plans import crashes, dictionary, reports, studies
 from tests.compare import assert_same
 
 CASES = {
@@ -67,6 +67,7 @@ CASES = {
     "report_notifications": (reports.report_notifications, requests_sql.REPORT_NOTIFICATIONS_SQL),
     "report_upsert": (reports.report_upsert, requests_sql.REPORT_UPSERT_SQL),
     "report_publish_copies": (reports.report_publish_copies, requests_sql.REPORT_PUBLISH_COPIES_SQL),
+    "dictionary_csv_load": (dictionary.dictionary_csv_load, dictionary_sql.DICTIONARY_CSV_LOAD_SQL),
 }
 
 
