@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from crashlens.operators.plan_utils import is_small
 from crashlens.schema import KEY, REPORT_KEY, REPORT_SCHEMA
 from crashlens.session import new_output_dir
 
@@ -44,6 +45,7 @@ def merge_upsert(
     key: list[str],
     supplied: list[str],
     now: Column | None = None,
+    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Set-based upsert of ``updates`` into ``stored`` on ``key``.
 
@@ -53,11 +55,26 @@ def merge_upsert(
     ``update_time`` is set to ``now`` on changed and inserted rows.  Updates
     must already be unique per key.  Applying the same updates twice gives
     the same table.
+
+    When the updates are provably small (the usual case: a day's reports
+    against a large history) the stored table is never shuffled: updates are
+    broadcast into a left join, and inserts are the updates whose key is not
+    among the (equally small) set of matched keys.  Otherwise a full outer
+    join on the key is used.
     """
     now = now if now is not None else F.current_timestamp()
     u = updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in supplied]).withColumn("_has_update", F.lit(True))
     s = stored.withColumn("_has_stored", F.lit(True))
-    joined = s.join(u, on=key, how="full_outer")
+    if is_small(updates, max_broadcast_rows):
+        matched_side = s.join(F.broadcast(u), on=key, how="left")
+        matched_keys = stored.select(*key).join(F.broadcast(updates.select(*key)), on=key, how="left_semi").distinct()
+        inserts = u.join(F.broadcast(matched_keys), on=key, how="left_anti")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in key]
+        joined = matched_side.unionByName(
+            inserts.select(*key, *nulls, F.lit(None).cast("boolean").alias("_has_stored"), *[f"_u_{c}" for c in supplied], "_has_update")
+        )
+    else:
+        joined = s.join(u, on=key, how="full_outer")
     matched = F.col("_has_stored").isNotNull() & F.col("_has_update").isNotNull()
     inserted = F.col("_has_stored").isNull()
     changed = matched & ~reduce(
