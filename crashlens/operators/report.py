@@ -190,6 +190,41 @@ def crash_findings(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig = DEF
     return findings.select("*", *fault_summary_columns(cfg))
 
 
+def failed_check_lists(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Failed checks before and after each impact, computing only what the two lists need."""
+    aggs = [
+        *faults.fault_aggs(cfg), *safety.window_aggs(cfg), *safety.hazard_aggs(cfg), *safety.high_voltage_aggs(cfg),
+        *safety.insulation_aggs(cfg), *safety.motor_aggs(cfg), *safety.tire_aggs(cfg),
+    ]
+    summary = materialize(summarize(merged, aggs), "check_summary")
+    faults_per_crash = crash_faults(summary, mapping, cfg)
+    df = safety.derive_tires(safety.derive_motors(summary, cfg), cfg)
+    base = df.select(
+        *KEY,
+        *[safety.window_ok(F.col(f"window_{w}"), cfg).alias(f"window_{w}_ok") for w in safety.WINDOWS],
+        safety.hazard_ok(F.col("hazard_max_state"), cfg).alias("post_on_stsofindcr"),
+        safety.high_voltage_ok(F.col("hv_state"), cfg).alias("post_vcuhvst"),
+        safety.insulation_ok(F.col("insulation_min"), cfg).alias("post_hvbattinsulrn_ok"),
+        F.col("front_motor_discharged").alias("post_frntmotmodsts"),
+        F.col("rear_motor_discharged").alias("post_remotmodsts"),
+        _tire_findings(F.col("pre_tires"))[0].alias("prev_system_ok_tire"),
+        _tire_findings(F.col("post_tires"))[0].alias("post_system_ok_tire"),
+    )
+    joined = base.join(faults_per_crash, on=KEY, how="left")
+    systems = {
+        f"prev_system_ok_{system}": F.when(F.size(F.coalesce(F.col(f"{system}_faults"), F.array())) == 0, 1).otherwise(0)
+        for system in faults.SYSTEMS
+    }
+    renamed = {
+        "post_win_open_perct_driver_ok": F.col("window_driver_ok"),
+        "post_win_open_perct_pass_ok": F.col("window_passenger_ok"),
+        "post_win_open_perct_rearleft_ok": F.col("window_rear_left_ok"),
+        "post_win_open_perct_rearright_ok": F.col("window_rear_right_ok"),
+    }
+    flags = joined.select("*", *[v.alias(k) for k, v in {**systems, **renamed}.items()])
+    return flags.select(*KEY, *fault_summary_columns(cfg))
+
+
 # ------------------------------------------------------------------ narrative
 
 def _num(x: Column, decimals: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.text import iso_time_utc8
 from crashlens.operators import episodes, faults, fleet, motion, safety
-from crashlens.operators.report import crash_findings
+from crashlens.operators.report import failed_check_lists
 from crashlens.schema import KEY
 from crashlens.sources.tables import read_frames, read_table
 
@@ -120,5 +120,5 @@ def fault_vehicle_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fault_summaries(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Failed checks before and after each impact as comma-separated lists."""
-    findings = crash_findings(_merged(spark, tables_dir, cfg), _mapping(spark, tables_dir), cfg)
-    return findings.select(*KEY, "pre_summary", F.col("post_summary_list").alias("post_summary"))
+    lists = failed_check_lists(_merged(spark, tables_dir, cfg), _mapping(spark, tables_dir), cfg)
+    return lists.select(*KEY, "pre_summary", F.col("post_summary_list").alias("post_summary"))
