@@ -69,34 +69,37 @@ def merge_upsert(
         matched_side = s.join(F.broadcast(u), on=key, how="left")
         matched_keys = stored.select(*key).join(F.broadcast(updates.select(*key)), on=key, how="left_semi").distinct()
         inserts = u.join(F.broadcast(matched_keys), on=key, how="left_anti")
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema.fields if f.name not in key]
-        joined = matched_side.unionByName(
-            inserts.select(*key, *nulls, F.lit(None).cast("boolean").alias("_has_stored"), *[f"_u_{c}" for c in supplied], "_has_update")
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored.schema.fields if f.name not in key]
+        inserts = inserts.selectExpr(
+            *[f"`{k}`" for k in key], *nulls, "CAST(NULL AS BOOLEAN) AS _has_stored", *[f"`_u_{c}`" for c in supplied], "_has_update"
         )
+        joined = matched_side.unionByName(inserts)
     else:
         joined = s.join(u, on=key, how="full_outer")
-    matched = F.col("_has_stored").isNotNull() & F.col("_has_update").isNotNull()
-    inserted = F.col("_has_stored").isNull()
-    changed = matched & ~reduce(
-        lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_u_{c}")) for c in supplied], F.lit(True)
+    same = " AND ".join(f"(`{c}` <=> `_u_{c}`)" for c in supplied) or "true"
+    top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] if "id" in stored.columns else 0
+    flagged = joined.withColumn("_now", now).selectExpr(
+        "*",
+        "(_has_stored IS NULL) AS _inserted",
+        f"(_has_stored IS NOT NULL AND _has_update IS NOT NULL AND NOT ({same})) AS _changed",
     )
-    cols = []
+    exprs = []
     for field in stored.schema.fields:
-        name = field.name
+        name, typ = field.name, field.dataType.simpleString()
         if name in key:
-            expr = F.col(name)
+            expr = f"`{name}`"
         elif name in supplied:
-            expr = F.when(F.col("_has_update").isNotNull(), F.col(f"_u_{name}")).otherwise(F.col(name))
+            expr = f"CASE WHEN _has_update IS NOT NULL THEN `_u_{name}` ELSE `{name}` END"
         elif name == "id":
-            expr = F.when(inserted, next_ids(updates, stored)).otherwise(F.col(name))
+            expr = f"CASE WHEN _inserted THEN {int(top)} + 1 + monotonically_increasing_id() ELSE id END"
         elif name == "update_time":
-            expr = F.when(inserted | changed, now).otherwise(F.col(name))
+            expr = "CASE WHEN _inserted OR _changed THEN _now ELSE update_time END"
         elif name == "create_time":
-            expr = F.when(inserted, now).otherwise(F.col(name))
+            expr = "CASE WHEN _inserted THEN _now ELSE create_time END"
         else:
-            expr = F.col(name)
-        cols.append(expr.cast(field.dataType).alias(name))
-    return joined.select(*cols)
+            expr = f"`{name}`"
+        exprs.append(f"CAST({expr} AS {typ}) AS `{name}`")
+    return flagged.selectExpr(*exprs)
 
 
 # ---------------------------------------------------------- report table layout
@@ -128,15 +131,18 @@ def conform_reports(reports: DataFrame) -> DataFrame:
     Stored values are kept; the two motor verdicts stored as text become
     integers; columns the layout lacks are added as NULL.
     """
-    cols = []
+    numeral = DECIMAL_NUMERAL.replace("\\", "\\\\")
+    exprs = []
     for field in REPORT_SCHEMA.fields:
-        if field.name in RETYPED_TO_INT and field.name in reports.columns:
-            cols.append(text_to_int(F.col(field.name).cast("string")).alias(field.name))
-        elif field.name in reports.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        name, typ = field.name, field.dataType.simpleString()
+        if name in RETYPED_TO_INT and name in reports.columns:
+            t = f"regexp_replace(CAST(`{name}` AS STRING), '^\\\\s+|\\\\s+$', '')"
+            exprs.append(f"CASE WHEN {t} RLIKE '{numeral}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS INT) END AS `{name}`")
+        elif name in reports.columns:
+            exprs.append(f"CAST(`{name}` AS {typ}) AS `{name}`")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return reports.select(*cols)
+            exprs.append(f"CAST(NULL AS {typ}) AS `{name}`")
+    return reports.selectExpr(*exprs)
 
 
 # ------------------------------------------------------------ report upserts

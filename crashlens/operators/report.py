@@ -301,38 +301,41 @@ def report_rows(
     ).withColumn("business_type", F.lit(CRASH_BUSINESS_TYPE))
     data = data.join(broadcast_if_small(recipients.select("list_name", F.col("value").alias("user_list")), cfg.max_broadcast_rows), on="list_name", how="left")
     data = data.join(broadcast_if_small(level.select("business_type", "level"), cfg.max_broadcast_rows), on="business_type", how="left")
-    values = {
-        "id": F.lit(None),
-        "ts": F.col("t0"),
-        "impctevntsts": F.lit(1),
-        "vid": F.col("anchor_vid"),
-        "warningid": F.col("anchor_warning_id"),
+    computed = {
         "reportid": report_id(F.col("anchor_warning_id"), F.col("env")),
-        "basic_driving_style": F.col("style"),
         "basic_crash_time": iso_time_utc8(F.col("t0")),
-        "env_weather": F.lit(None), "env_wet": F.lit(None), "env_wind_speed": F.lit(None), "env_visibility": F.lit(None),
-        "env_ambrawt": F.col("anchor_ambtraw").cast("string"),
-        "post_win_open_perct_driver": F.col("window_driver"),
-        "post_win_open_perct_pass": F.col("window_passenger"),
-        "post_win_open_perct_rearleft": F.col("window_rear_left"),
-        "post_win_open_perct_rearright": F.col("window_rear_right"),
         "card_title": card_title(F.col("vin"), F.col("env")),
-        "create_time": F.lit(None), "update_time": F.lit(None),
-        "basic_swrt": F.col("anchor_soft_version"),
         "post_summary": narrative_column(cfg),
-        "basic_ecall_status": F.lit(ECALL_UNKNOWN),
-        "figure_noa_start": F.col("noa_start"), "figure_noa_end": F.col("noa_end"),
-        "figure_acc_start": F.col("acc_start"), "figure_acc_end": F.col("acc_end"),
-        "figure_lcc_start": F.col("lcc_start"), "figure_lcc_end": F.col("lcc_end"),
-        "figure_aeb_start": F.col("aeb_start"), "figure_aeb_end": F.col("aeb_end"),
-        "prev_fcw_status": F.col("fcw_status"), "prev_aeb_status": F.col("aeb_status"),
     }
-    cols = []
+    data = data.withColumns({f"_r_{k}": v for k, v in computed.items()})
+    renamed = {
+        "ts": "t0",
+        "vid": "anchor_vid",
+        "warningid": "anchor_warning_id",
+        "basic_driving_style": "style",
+        "env_ambrawt": "anchor_ambtraw",
+        "post_win_open_perct_driver": "window_driver",
+        "post_win_open_perct_pass": "window_passenger",
+        "post_win_open_perct_rearleft": "window_rear_left",
+        "post_win_open_perct_rearright": "window_rear_right",
+        "basic_swrt": "anchor_soft_version",
+        "prev_fcw_status": "fcw_status",
+        "prev_aeb_status": "aeb_status",
+        **{f"figure_{n}_{e}": f"{n}_{e}" for n in ("noa", "acc", "lcc", "aeb") for e in ("start", "end")},
+        **{k: f"_r_{k}" for k in computed},
+    }
+    literals = {"impctevntsts": "1", "basic_ecall_status": str(ECALL_UNKNOWN)}
+    exprs = []
     for field in REPORT_SCHEMA.fields:
-        expr = values.get(field.name, F.col(field.name) if field.name in data.columns else F.lit(None))
-        if field.dataType == DEC:
-            expr = expr.try_cast(DEC)
+        name, typ = field.name, field.dataType.simpleString()
+        if name in literals:
+            source = literals[name]
+        elif name in renamed:
+            source = f"`{renamed[name]}`"
+        elif name in data.columns and name not in ("id", "create_time", "update_time"):
+            source = f"`{name}`"
         else:
-            expr = expr.cast(field.dataType)
-        cols.append(expr.alias(field.name))
-    return data.select(*cols)
+            source = "NULL"
+        cast = "try_cast" if field.dataType == DEC else "CAST"
+        exprs.append(f"{cast}({source} AS {typ}) AS `{name}`")
+    return data.selectExpr(*exprs)

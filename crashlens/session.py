@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     # Keep per-task object aggregation in hashed form for more groups before
     # switching to sort-based aggregation.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Plans here are wide (dozens of columns per report); skip capturing a
+    # Python call site for every DataFrame call while building them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
