@@ -33,12 +33,6 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFr
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def next_ids(df: DataFrame, stored: DataFrame, id_col: str = "id") -> Column:
-    """Fresh, unique ids above the stored maximum, assigned without a global sort."""
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    return F.lit(top) + 1 + F.monotonically_increasing_id()
-
-
 def merge_upsert(
     stored: DataFrame,
     updates: DataFrame,
@@ -77,6 +71,7 @@ def merge_upsert(
     else:
         joined = s.join(u, on=key, how="full_outer")
     same = " AND ".join(f"(`{c}` <=> `_u_{c}`)" for c in supplied) or "true"
+    # Fresh ids above the stored maximum (one scalar), unique without a global sort.
     top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] if "id" in stored.columns else 0
     flagged = joined.withColumn("_now", now).selectExpr(
         "*",

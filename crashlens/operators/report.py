@@ -38,7 +38,8 @@ def crash_summary(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataF
     return summarize(merged, aggs)
 
 
-def _fault_text(item_ok: Column) -> Column:
+def _fault_text() -> Column:
+    """The description of a known code, or the code itself when the mapping does not know it."""
     return F.when(F.col("known"), F.col("dtc_description_ch")).otherwise(F.col("dtc_number"))
 
 
@@ -59,7 +60,7 @@ def crash_faults(summary: DataFrame, mapping: DataFrame, cfg: CrashConfig = DEFA
     for system in faults.SYSTEMS:
         hit = (F.col("phase") == "pre") & (F.col("category") == system) & is_fault
         aggs.append(
-            F.array_sort(F.collect_list(F.when(hit, F.struct("dtc_number", "ecu", _fault_text(hit).alias("text"))))).alias(
+            F.array_sort(F.collect_list(F.when(hit, F.struct("dtc_number", "ecu", _fault_text().alias("text"))))).alias(
                 f"{system}_faults"
             )
         )

@@ -21,14 +21,3 @@ def summarize(merged: DataFrame, aggs: list[Column]) -> DataFrame:
     groupings and joins on that key reuse the partitioning without a shuffle.
     """
     return merged.groupBy(*KEY).agg(F.min("t0").alias("t0"), *aggs)
-
-
-def dedupe_columns(cols: list[Column]) -> list[Column]:
-    """Drop repeated aggregate columns (same alias) contributed by several diagnostics."""
-    seen, out = set(), []
-    for c in cols:
-        name = c._jc.toString()
-        if name not in seen:
-            seen.add(name)
-            out.append(c)
-    return out

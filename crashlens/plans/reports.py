@@ -339,11 +339,8 @@ def _weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     from crashlens.sources.tables import table_path
 
     path = table_path(tables_dir, "city_weather")
-    if os.path.exists(path) or not path.startswith("/"):
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            pass
+    if os.path.exists(path):
+        return spark.read.parquet(path)
     return spark.createDataFrame([], "city string, env_weather string, env_wet string, env_wind_speed string, env_visibility string")
 
 

@@ -65,3 +65,14 @@ def test_text_lists_keep_order_blanks_and_repeats(spark):
     )
     got = {r.list_name: r.value for r in text_lists(lines).collect()}
     assert got == {"a": " y ,x,,x,", "b": "q"}
+
+
+def test_text_list_files_keep_line_order(spark, tmp_path):
+    from crashlens.sources.text_lists import read_text_list_files
+
+    # Made-up recipient names for the test.
+    path = tmp_path / "recipients.txt"
+    path.write_text("'b'\n a \n\n'b'\nc\n", encoding="utf-8")
+    lines = read_text_list_files(spark, {"people": str(path)})
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["'b'", " a ", "", "'b'", "c"]
+    assert text_lists(lines).first().value == "b, a ,,b,c"
