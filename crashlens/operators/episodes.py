@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
-from crashlens.functions.series import is_fractional, present
+from crashlens.functions.series import is_fractional, present, valid
 from crashlens.operators.plan_utils import is_small, materialize
 from crashlens.schema import KEY, SIGNAL_TYPES
 
@@ -121,3 +121,18 @@ def merge_frames(rows: DataFrame) -> DataFrame:
 def merged_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG, anchors: DataFrame | None = None) -> DataFrame:
     """Merged episode frames, the common input of every per-crash diagnostic."""
     return merge_frames(episode_rows(frames, anchors, cfg))
+
+
+def valid_samples(frames: DataFrame, column: str, sentinel: float = DEFAULT_CONFIG.sentinel) -> DataFrame:
+    """Frames whose ``column`` holds a usable reading (numbers: not NULL, NaN or the sentinel; text: not NULL)."""
+    return frames.where(valid(column, sentinel))
+
+
+def complete_frames(frames: DataFrame, columns: list[str]) -> DataFrame:
+    """Frames with every listed column present, one per crash and timestamp (the largest ``seq`` kept).
+
+    The de-duplication is an aggregate on the frame key, combined map-side.
+    """
+    kept = frames.dropna(subset=columns)
+    best = F.max_by(F.struct(*kept.columns), F.col("seq")).alias("frame")
+    return kept.groupBy(*KEY, "ts").agg(best).select("frame.*")

@@ -42,3 +42,24 @@ def conform_frames(df: DataFrame) -> DataFrame:
 def read_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """The telemetry frames table, conformed to the declared schema."""
     return conform_frames(read_table(spark, base_dir, "signal_frames"))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A relational table read in ``num_partitions`` parallel range slices of ``partition_column``.
+
+    Filters and column selections applied afterwards are pushed into each
+    slice's query by Spark's JDBC source.
+    """
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )

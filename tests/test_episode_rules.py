@@ -166,3 +166,15 @@ def test_doors_and_exit(spark):
     assert [(g.group_no, g.doors, g.status) for g in groups] == [
         (1, ["driver"], "possibly_damaged"), (2, ["passenger", "rear_left", "rear_right"], "closed")
     ]
+
+
+def test_valid_samples_and_complete_frames(spark):
+    rows = [
+        {"dt": -2000, "vehspd": S, "doordrvrsts": 2, "seq": 30},
+        {"dt": -2000, "vehspd": 5.0, "doordrvrsts": 2, "seq": 31},
+        {"dt": -1000, "vehspd": float("nan"), "doordrvrsts": None, "seq": 32},
+    ]
+    f = frames(spark, rows)
+    assert sorted(r.seq for r in episodes.valid_samples(f, "vehspd").collect()) == [31]
+    done = episodes.complete_frames(f, ["doordrvrsts"]).collect()
+    assert sorted((r.ts - T0, r.seq) for r in done) == [(-2000, 31)]
