@@ -59,7 +59,7 @@ def customer_rfm(priced: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def repurchase_cycle(priced: DataFrame, bucket: str = "month") -> DataFrame:
+def repurchase_cycle(priced: DataFrame, bucket: str = "day") -> DataFrame:
     """Whole days since the same customer's previous order (ordered by time, then order id).
 
     A few customers place a large share of all orders, so a window over the
