@@ -169,31 +169,37 @@ def report_basic(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAUL
     return rows.select(*BASIC_COLUMNS)
 
 
+def _section(findings: DataFrame, columns: list[str], renamed: dict[str, str], extra: list) -> DataFrame:
+    """Report columns of one section from the findings (``ts`` is the impact time)."""
+    cols = [F.col(renamed.get(c, c)).alias(c) for c in columns if c != "reportid"]
+    return findings.select(*cols, *extra)
+
+
+ASSIST_RENAMES = {
+    "prev_fcw_status": "fcw_status",
+    "prev_aeb_status": "aeb_status",
+    **{f"figure_{n}_{e}": f"{n}_{e}" for n in ("noa", "acc", "lcc", "aeb") for e in ("start", "end")},
+}
+WINDOW_RENAMES = {
+    "post_win_open_perct_driver": "window_driver",
+    "post_win_open_perct_pass": "window_passenger",
+    "post_win_open_perct_rearleft": "window_rear_left",
+    "post_win_open_perct_rearright": "window_rear_right",
+}
+
+
 def report_pre_crash(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pre-crash section: extremes, snapshot, tires, faults, systems and driver assist."""
+    """Pre-crash section: extremes, snapshot, tires, faults, systems, driver assist and the pre-crash summary."""
     findings, _ = _findings(spark, tables_dir, cfg)
-    rows = findings.select(*KEY, "t0", *[c for c in findings.columns if c not in KEY and c != "t0"])
-    extra = {
-        "ts": F.col("t0"), "reportid": F.lit(None).cast("string"), "prev_fcw_status": F.col("fcw_status"),
-        "prev_aeb_status": F.col("aeb_status"),
-        **{f"figure_{n}_{e}": F.col(f"{n}_{e}") for n in ("noa", "acc", "lcc", "aeb") for e in ("start", "end")},
-    }
-    cols = [extra[c].alias(c) if c in extra else F.col(c) for c in PRE_CRASH_COLUMNS if c != "reportid"]
-    return rows.select(*cols, F.col("pre_summary"))
+    return _section(findings, PRE_CRASH_COLUMNS, {"ts": "t0", **ASSIST_RENAMES}, [F.col("pre_summary")])
 
 
 def report_post_crash(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Post-crash section: windows, hazard lights, high voltage, insulation, motors, tires, faults, summary."""
+    """Post-crash section: windows, hazard lights, high voltage, insulation, motors, tires, faults and summary."""
     findings, _ = _findings(spark, tables_dir, cfg)
-    extra = {
-        "ts": F.col("t0"),
-        "post_win_open_perct_driver": F.col("window_driver"),
-        "post_win_open_perct_pass": F.col("window_passenger"),
-        "post_win_open_perct_rearleft": F.col("window_rear_left"),
-        "post_win_open_perct_rearright": F.col("window_rear_right"),
-    }
-    cols = [extra[c].alias(c) if c in extra else F.col(c) for c in POST_CRASH_COLUMNS if c != "reportid"]
-    return findings.select(*cols, F.col("post_summary_list").alias("post_fault_summary"))
+    return _section(
+        findings, POST_CRASH_COLUMNS, {"ts": "t0", **WINDOW_RENAMES}, [F.col("post_summary_list").alias("post_fault_summary")]
+    )
 
 
 def report_environment(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
