@@ -76,3 +76,17 @@ def test_text_list_files_keep_line_order(spark, tmp_path):
     lines = read_text_list_files(spark, {"people": str(path)})
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["'b'", " a ", "", "'b'", "c"]
     assert text_lists(lines).first().value == "b, a ,,b,c"
+
+
+def test_weather_join_by_city(spark):
+    from crashlens.plans.reports import weather_enrich_reports
+
+    # Made-up addresses and weather for the test.
+    reports = spark.createDataFrame(
+        [(1, "甲省-乙市-丙区-丁镇", None, None, None, None), (2, "无匹配", None, None, None, None)],
+        "id long, basic_crash_location string, env_weather string, env_wet string, env_wind_speed string, env_visibility string",
+    )
+    weather = spark.createDataFrame([("乙市", "rain", "80%", "3", "2km")], "city string, env_weather string, env_wet string, env_wind_speed string, env_visibility string")
+    got = {r.id: r for r in weather_enrich_reports(reports, weather).collect()}
+    assert (got[1].env_weather, got[1].env_visibility) == ("rain", "2km")
+    assert (got[2].env_weather, got[2].env_visibility) == (None, "no data")
