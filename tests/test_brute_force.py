@@ -128,3 +128,31 @@ def test_severity_quantiles_within_rank_tolerance(spark):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = np.nonzero(vals == v)[0] + 1
             assert ranks.size and np.min(np.abs(ranks - q * len(vals))) <= max(0.01 * len(vals), 1)
+
+
+def test_crash_feature_clusters_against_sql_features(spark):
+    from crashlens.operators import diagnostics_sql
+    from tests.compare import duck
+
+    tables = _tables("sf0.01")
+    cols, ext = duck(tables, diagnostics_sql.PRE_CRASH_EXTREMES_SQL)
+    ext = pd.DataFrame(ext, columns=cols)
+    cols, peak = duck(tables, diagnostics_sql.PEAK_ACCELERATION_SQL)
+    peak = pd.DataFrame(peak, columns=cols)
+    feats = ext.merge(peak, on=["vin", "crash_date"])
+    feats = feats.assign(brake=feats.prev_min_lonaccr.abs())[["vin", "crash_date", "prev_max_speed", "magnitude", "brake"]].dropna()
+    x = feats[["prev_max_speed", "magnitude", "brake"]].to_numpy(dtype=float)
+    s = x.std(axis=0)
+    x = x / np.where(s == 0, 1.0, s)
+    got = studies.crash_feature_clusters(spark, tables).toPandas()
+    merged = feats[["vin", "crash_date"]].assign(i=range(len(feats))).merge(got, on=["vin", "crash_date"])
+    assert len(merged) == len(feats) == len(got)
+    lab = merged.sort_values("i").cluster.to_numpy()
+    dist = merged.sort_values("i").distance.to_numpy()
+    cost = 0.0
+    for k in (0, 1):
+        pts = x[lab == k]
+        centre = pts.mean(axis=0)
+        assert np.allclose(np.sqrt(((pts - centre) ** 2).sum(axis=1)), dist[lab == k], atol=1e-3)
+        cost += ((pts - centre) ** 2).sum()
+    assert cost <= _lloyd_best(x) * 1.01
