@@ -20,6 +20,10 @@ def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = N
     """Write ``df`` as a new snapshot of ``table`` in the shared folder and return it read back."""
     spark = df.sparkSession
     path = new_output_dir(spark, table)
+    if partition_by:
+        # Cluster rows by the partition columns so each partition folder gets few
+        # files instead of one per task (a date holds one report row per crash).
+        df = df.repartition(*partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
