@@ -40,10 +40,16 @@ def impact_keys(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("impctevntsts") == 1).select(*KEY).distinct()
 
 
-def missing_data_alerts(requests: DataFrame, frames: DataFrame) -> DataFrame:
-    """One alert per requested vehicle-day without any impact frame (VINs compare exactly)."""
+def missing_data_alerts(requests: DataFrame, frames: DataFrame | None = None, impacts: DataFrame | None = None) -> DataFrame:
+    """One alert per requested vehicle-day without any impact frame (VINs compare exactly).
+
+    ``impacts`` may give the vehicle-days with an impact directly (for
+    example the first-impact table a report run has already written), which
+    saves a scan of the telemetry.
+    """
+    keys = impacts.select(*KEY) if impacts is not None else impact_keys(frames)
     wanted = requests.select(*KEY).distinct()
-    missing = wanted.join(impact_keys(frames), on=KEY, how="left_anti")
+    missing = wanted.join(keys, on=KEY, how="left_anti")
     title = F.concat(F.lit(CARD_TITLE_PREFIX), vin_tail(F.col("vin")))
     content = F.concat(
         F.lit(MISSING_DATA_PREFIX), title, F.lit(MISSING_DATA_SUFFIX),

@@ -61,21 +61,14 @@ def _findings(spark: SparkSession, tables_dir: str, cfg: CrashConfig, frames: Da
     return findings, anchors
 
 
-def build_reports(
+def _build(
     spark: SparkSession,
     tables_dir: str,
     env: Column | int = PRODUCTION,
     cfg: CrashConfig = DEFAULT_CONFIG,
     frames: DataFrame | None = None,
     envs: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Report rows for every crash in ``frames`` (all telemetry by default).
-
-    With ``envs`` (``vin, crash_date, env`` rows, e.g. from requests) one row
-    is produced per crash and requested environment; otherwise ``env`` is
-    used for all.  Also registers the report category and returns the
-    category table after registration.
-    """
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     findings, anchors = _findings(spark, tables_dir, cfg, frames)
     if envs is not None:
         findings = findings.join(envs.select(*KEY, "env").distinct(), on=KEY, how="inner")
@@ -85,6 +78,25 @@ def build_reports(
     categories, levels = _register(spark, tables_dir, [CRASH_CATEGORY])
     level = levels.select("business_type", "level")
     rows = report_rows(findings, anchors, env_col, level, _lists(spark, tables_dir), cfg)
+    return rows, categories, anchors
+
+
+def build_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    env: Column | int = PRODUCTION,
+    cfg: CrashConfig = DEFAULT_CONFIG,
+    frames: DataFrame | None = None,
+    envs: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Report rows for every crash in ``frames`` (all telemetry by default).
+
+    With ``envs`` (``vin, crash_date, env`` rows, e.g. from requests) one row
+    is produced per crash and requested environment; otherwise ``env`` is
+    used for all.  Also registers the report category and returns the
+    category table after registration.
+    """
+    rows, categories, _ = _build(spark, tables_dir, env, cfg, frames, envs)
     return rows, categories
 
 
@@ -105,12 +117,13 @@ def crash_report(spark: SparkSession, tables_dir: str, env: int = PRODUCTION, cf
     notification outbox (one message per new report) and the missing-data
     alert outbox for requests without telemetry.  Returns the new report rows.
     """
-    rows, categories = build_reports(spark, tables_dir, env, cfg)
+    rows, categories, anchors = _build(spark, tables_dir, env, cfg)
     rows = publish.write_snapshot(rows, "crash_report_rows", partition_by=["crash_date"])
     publish.write_snapshot(categories, "report_categories")
     store_reports(spark, tables_dir, rows)
     publish.write_snapshot(publish.notification_messages(rows), "notification_outbox")
-    alerts = requests.missing_data_alerts(read_table(spark, tables_dir, "crash_requests"), read_frames(spark, tables_dir))
+    # The first-impact table already lists every vehicle-day with an impact.
+    alerts = requests.missing_data_alerts(read_table(spark, tables_dir, "crash_requests"), impacts=anchors)
     publish.write_snapshot(alerts, "alert_outbox")
     return rows
 
