@@ -51,3 +51,13 @@ def test_backfill_answers_each_requested_environment(spark):
     for r in rows:
         assert r.reportid.startswith(r.warningid)
         assert r.reportid[len(r.warningid):] in set(suffix.values()) | {"_branch"}
+
+
+def test_summary_prompts_one_per_crash(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    prompts = reports.summary_prompts(spark, tables).collect()
+    crashes = read_frames(spark, tables).where(F.col("impctevntsts") == 1).select(*KEY).distinct().count()
+    assert len(prompts) == crashes
+    for p in prompts:
+        assert f"Vehicle: {p.vin}" in p.prompt and "Driving style:" in p.prompt
+        assert p.prompt.startswith("Example facts:") and p.prompt.rstrip().endswith("do not speculate about causes.")
