@@ -28,7 +28,7 @@ def dictionary_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined rows and a new dictionary snapshot (stored rows plus the new
     ones); returns the appended rows.
     """
-    uploads = spark.read.schema(UPLOAD_SCHEMA).parquet(table_path(tables_dir, "dtc_uploads"))
+    uploads = spark.read.schema(UPLOAD_SCHEMA).parquet(table_path(spark, tables_dir, "dtc_uploads"))
     stored = read_table(spark, tables_dir, "dtc_dictionary")
     fresh, quarantined = dictionary.new_dictionary_rows(uploads, stored)
     fresh = write_snapshot(fresh, "dictionary_upload_rows")

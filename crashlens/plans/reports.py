@@ -353,12 +353,10 @@ def weather_enrich_reports(reports: DataFrame, weather: DataFrame, cfg: CrashCon
 
 def _weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored per-city weather table, or an empty one when the folder has none."""
-    import os
+    from crashlens.sources.tables import path_exists, table_path
 
-    from crashlens.sources.tables import table_path
-
-    path = table_path(tables_dir, "city_weather")
-    if os.path.exists(path):
+    path = table_path(spark, tables_dir, "city_weather")
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], "city string, env_weather string, env_wet string, env_wind_speed string, env_visibility string")
 

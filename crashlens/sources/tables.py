@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crashlens.schema import FRAME_SCHEMA
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir`` (a ``.parquet`` file or folder)."""
-    single = os.path.join(base_dir, f"{name}.parquet")
-    if base_dir.startswith(("/", "file:")) and not os.path.exists(single) and os.path.isdir(os.path.join(base_dir, name)):
-        return os.path.join(base_dir, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store), via Hadoop's API."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``base_dir``: a ``name.parquet`` file, else a ``name`` folder."""
+    single = f"{base_dir.rstrip('/')}/{name}.parquet"
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, single) and path_exists(spark, folder):
+        return folder
     return single
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.parquet(table_path(spark, base_dir, name))
 
 
 def conform_frames(df: DataFrame) -> DataFrame:

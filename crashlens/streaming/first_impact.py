@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.operators.episodes import first_impact
 from crashlens.schema import FRAME_SCHEMA, KEY
 from crashlens.session import shared_dir
+from crashlens.sources.tables import path_exists
 
 ANCHOR_COLUMNS = ["t0", "seq", "warning_id", "vid", "impctevntsts_ts"]
 
@@ -33,7 +34,7 @@ def frame_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = os.path.join(tables_dir, "signal_frames")
-    if os.path.isdir(folder):
+    if path_exists(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", "signal_frames.parquet").parquet(tables_dir)
 
