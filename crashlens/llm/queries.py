@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, url_rules
+from crashlens.llm.near_duplicates import near_duplicate_groups
 
 # Hosts and path prefixes with their verdicts.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -54,3 +55,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(credentials.span_list(F.col("spans"), credentials.BASE), 256).alias("base_sha256"), credentials.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicate_groups(read(spark, tables_dir, "documents")).drop("text_key")
