@@ -26,11 +26,13 @@ class Scratch:
         self.spark = spark
         self.folder = f"{shared_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
         self._made: list[str] = []
+        self._count = 0
         _open.append(self)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` once and return the written table (zero rows keep their columns)."""
-        path = f"{self.folder}/{len(self._made):03d}-{name}"
+        self._count += 1
+        path = f"{self.folder}/{self._count:03d}-{name}"
         self._made.append(path)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
