@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, url_rules
+from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, quality, toxicity, url_rules
+from crashlens.llm.fuzzy_lines import deduplicate_lines
+from crashlens.llm.labelled_text import held_out
 from crashlens.llm.near_duplicates import near_duplicate_groups
 
 # Hosts and path prefixes with their verdicts.
@@ -60,3 +62,22 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicate_groups(read(spark, tables_dir, "documents")).drop("text_key")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that occur before, and how many were removed."""
+    return deduplicate_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score and decision for every document."""
+    return decided(toxicity.toxicity_scores(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")), 0.5)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score and decision for every document."""
+    return decided(quality.quality_scores(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")), 0.3)
+
+
+def decided(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))

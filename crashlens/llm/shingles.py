@@ -55,29 +55,38 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = last
 
 
+def byte_sums(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Running sums from which ``span_hashes`` reads the hash of any byte span."""
+    if "bytes" not in _tables:
+        _tables["exact"] = random_words(256, 11)
+        _tables["bytes"] = _tables["exact"].copy()
+        _tables["bytes"][65:91] = _tables["bytes"][97:123]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_tables["bytes" if fold_case else "exact"][data] * _powers(len(data))[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * _powers(len(sums))[1][starts])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and each row's first word number (one more entry than rows)."""
+    inside = np.concatenate(([False], word_bytes[data], [False]))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(inside[1:-1] & (cut[:-1] | ~inside[:-2]))
+    ends = np.flatnonzero(inside[1:-1] & (cut[1:] | ~inside[2:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, byte starts and ends of all words, and each row's first word number (one more entry than rows).
 
     ``word_bytes`` marks the byte values that belong to words; A-Z hash like a-z.
     """
-    n = len(data)
-    if not n:
-        none = np.zeros(0, np.int64)
-        return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
-    inside = word_bytes[data]
-    cut = np.zeros(n + 1, bool)
-    cut[offsets] = True
-    starts = np.flatnonzero(inside & (cut[:-1] | np.concatenate(([True], ~inside[:-1]))))
-    ends = np.flatnonzero(inside & (cut[1:] | np.concatenate((~inside[1:], [True])))) + 1
-    up, down = _powers(n)
-    if "bytes" not in _tables:
-        table = random_words(256, 11)
-        table[65:91] = table[97:123]
-        _tables["bytes"] = table
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_tables["bytes"][data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    starts, ends, first = word_spans(data, offsets, word_bytes)
+    return span_hashes(byte_sums(data), starts, ends), starts, ends, first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
