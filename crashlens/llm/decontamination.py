@@ -98,8 +98,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_W
     pairs = marked.select("doc_id", "text_key", F.explode("marks").alias("mark")).join(known, "mark").select("doc_id", "text_key", "item_id", "item").distinct()
     pairs = scratch.write(pairs, "pairs").alias("p")
     same = F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_key") == F.col("p.text_key"))
-    aligned = pairs.join(texts.alias("t"), same).select("p.*", words_of(F.col("text")).alias("words"))
-    hits = aligned.select("doc_id", "text_key", "item_id", hit_positions(F.col("words"), F.col("item"), span, gram).alias("hits")).where(F.size("hits") > 0)
+    aligned = pairs.join(texts.alias("t"), same).select("p.*", "text")
+    hits = aligned.select(
+        "doc_id", "text_key", "item_id", bind(words_of(F.col("text")), lambda words: hit_positions(words, F.col("item"), span, gram)).alias("hits")
+    ).where(F.size("hits") > 0)
     found = hits.groupBy("doc_id", "text_key").agg(
         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"), F.collect_set("item_id").alias("items")
     ).alias("f")
