@@ -70,7 +70,6 @@ class CrashConfig:
     discharge_mark: str = "9"
 
     # Broadcast a dimension only when it has at most this many rows.
-    max_broadcast_rows: int = 2_000_000
 
 
 DEFAULT_CONFIG = CrashConfig()

@@ -9,9 +9,17 @@ and list values are told apart exactly, and text that is not a JSON object
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, SparkSession, functions as F, types as T
 
 
+def json_object(text: Column) -> Column:
+    """The text as a VARIANT when it is one whole JSON object, else NULL; a repeated key keeps its last value."""
+    # Spark rejects repeated keys unless the session allows them.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a value; inside brackets, nothing can follow.
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(items) == 1) & F.schema_of_variant(F.get(items, F.lit(0))).startswith("OBJECT"), F.get(items, F.lit(0)))
+
 
 def _empty_names() -> Column:
     return F.array().cast(T.ArrayType(T.StringType()))
@@ -34,16 +42,10 @@ def _names(value: Column) -> Column:
 
 def fault_entries(part: Column) -> Column:
     """``array<struct<dtc_number, ecus>>`` for one JSON-object text; empty when it is not an object."""
-    parsed = F.try_parse_json(part)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & part.rlike(r"\}\s*$")
+    parsed = json_object(part)
     members = F.map_entries(F.try_variant_get(parsed, "$", "map<string,variant>"))
     entries = F.transform(members, lambda e: F.struct(e["key"].alias("dtc_number"), _names(e["value"]).alias("ecus")))
-    return F.when(is_object, entries).otherwise(F.array().cast("array<struct<dtc_number:string,ecus:array<string>>>"))
-
-
-def split_fault_text(text: Column) -> Column:
-    """The non-empty ``/``-separated parts of a fault-code text."""
-    return F.array_remove(F.split(text, "/"), "")
+    return F.when(parsed.isNotNull(), entries).otherwise(F.array().cast("array<struct<dtc_number:string,ecus:array<string>>>"))
 
 
 ECU_CATEGORIES = {

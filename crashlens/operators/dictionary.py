@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from crashlens.functions.dtc import json_object
 from crashlens.operators.publish import latest_per_key, merge_upsert
 from crashlens.schema import DICTIONARY_COLUMNS, MAPPING_COLUMNS, UPLOAD_SCHEMA
 
@@ -30,9 +31,9 @@ def mapping_candidates(responses: DataFrame) -> DataFrame:
     description is read from either of its two spellings.
     """
     ok = responses.where(F.col("resp_code") == SUCCESS_CODE).select(
-        "response_id", "configuration_level", "received_at", F.try_parse_json("resp_body").alias("body")
+        "response_id", "configuration_level", "received_at", json_object(F.col("resp_body")).alias("body")
     )
-    ok = ok.where(F.schema_of_variant("body").startswith("OBJECT"))
+    ok = ok.where("body is not null")
     items = ok.select(
         "response_id", "configuration_level", "received_at",
         F.posexplode(F.try_variant_get("body", "$.respData", "array<variant>")).alias("pos", "item"),
@@ -90,7 +91,7 @@ def lenient_time(text: Column) -> Column:
         part = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
         num = [F.when(p == "", F.lit(0)).otherwise(p.try_cast("int")) for p in part]
         ts = F.try_make_timestamp_ntz(num[0], num[1], num[2], num[3], num[4], num[5].cast("decimal(8,6)"))
-        parsed.append(F.when(text.rlike(pattern), ts))
+        parsed.append(F.when(text.rlike(pattern) & (num[5] <= 59), ts))  # 60 would roll over to the next minute
     return F.coalesce(*parsed, F.lit(DEFAULT_TIME).cast("timestamp_ntz"))
 
 

@@ -10,13 +10,11 @@ value of each signal.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import is_fractional, present, valid
-from crashlens.operators.plan_utils import bounded_row_count, materialize
+from crashlens.operators.plan_utils import materialize
 from crashlens.schema import KEY, SIGNAL_TYPES
 
 
@@ -60,60 +58,18 @@ def crash_anchors(frames: DataFrame) -> DataFrame:
     return materialize(first_impact(frames), "crash_anchors")
 
 
-def date_slices(anchors: DataFrame, max_rows: int) -> tuple[list[list[int]], list[int]]:
-    """Group crash dates into slices holding at most ``max_rows`` anchors each.
-
-    Only one count per date reaches the driver (bounded by the calendar).
-    Dates that alone exceed the bound are returned separately.
-    """
-    counts = sorted((r["crash_date"], r["n"]) for r in anchors.groupBy("crash_date").agg(F.count(F.lit(1)).alias("n")).collect())
-    slices, current, size, oversized = [], [], 0, []
-    for date, n in counts:
-        if n > max_rows:
-            oversized.append(date)
-            continue
-        if current and size + n > max_rows:
-            slices.append(current)
-            current, size = [], 0
-        current.append(date)
-        size += n
-    if current:
-        slices.append(current)
-    return slices, oversized
-
-
-def _range_join(frames: DataFrame, anchors: DataFrame, cfg: CrashConfig) -> DataFrame:
-    lo, hi = cfg.episode
-    return frames.join(anchors, on=KEY, how="inner").where(F.col("ts").between(F.col("t0") + lo, F.col("t0") + hi))
-
-
 def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every telemetry row inside its vehicle-day's episode, with ``t0`` and ``dt``.
 
-    The anchors (one row per crash) are materialised once.  When they number
-    at most ``cfg.max_broadcast_rows`` they are broadcast, so the telemetry is
-    filtered where it is read and only episode rows are shuffled.  Otherwise
-    crash dates are grouped into slices whose anchors fit that bound; each
-    slice broadcasts its anchors against the telemetry of its own dates (read
-    by partition pruning when the telemetry is stored by ``crash_date``), and
-    only a date that alone exceeds the bound is joined with a shuffle.
+    The anchors (one row per crash) are written once, so Spark knows their size
+    when it picks the join.  While they fit its broadcast threshold, the telemetry
+    is filtered where it is read; otherwise both sides meet on the crash key, by
+    which the following aggregates are grouped anyway.
     """
     if anchors is None:
         anchors = crash_anchors(frames)
-    anchors = anchors.select(*KEY, "t0")
-    limit = cfg.max_broadcast_rows
-    if bounded_row_count(anchors, limit) <= limit:
-        rows = _range_join(frames, F.broadcast(anchors), cfg)
-    else:
-        slices, oversized = date_slices(anchors, limit)
-        parts = []
-        for dates in slices:
-            in_slice = F.col("crash_date").isin(dates)
-            parts.append(_range_join(frames.where(in_slice), F.broadcast(anchors.where(in_slice)), cfg))
-        if oversized:
-            in_big = F.col("crash_date").isin(oversized)
-            parts.append(_range_join(frames.where(in_big), anchors.where(in_big), cfg))
-        rows = reduce(DataFrame.unionByName, parts)
+    lo, hi = cfg.episode
+    rows = frames.join(anchors.select(*KEY, "t0"), on=KEY).where(F.col("ts").between(F.col("t0") + lo, F.col("t0") + hi))
     return rows.withColumn("dt", F.col("ts") - F.col("t0"))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.dtc import ecu_category, fault_entries
 from crashlens.functions.series import first_in_range, within
-from crashlens.operators.plan_utils import broadcast_if_small
 from crashlens.operators.summary import summarize
 from crashlens.schema import KEY
 
@@ -78,13 +77,12 @@ def mapping_lookup(mapping: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> Dat
     best = mapping.groupBy("configuration_level", "dtc_number").agg(
         F.max_by(F.struct("dtc_description_ch", "dtc_level"), F.col("id")).alias("m")
     )
-    lookup = best.select(
+    return best.select(
         F.col("configuration_level").alias("map_model"),
         F.col("dtc_number").alias("map_code"),
         F.col("m.dtc_description_ch").alias("dtc_description_ch"),
         F.col("m.dtc_level").alias("dtc_level"),
     )
-    return broadcast_if_small(lookup, cfg.max_broadcast_rows)
 
 
 def enrich(rows: DataFrame, lookup: DataFrame) -> DataFrame:

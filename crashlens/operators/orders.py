@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from crashlens.operators.plan_utils import broadcast_if_small
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -15,10 +14,9 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.floor(micros / F.lit(DAY_MICROS)).cast("long")
 
 
-def priced_orders(orders: DataFrame, prices: DataFrame, max_price_rows: int = 1_000_000) -> DataFrame:
+def priced_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Orders whose fruit has a price (exact text match), with ``amount = kilogram * price``."""
-    price = broadcast_if_small(prices.select("fruit", "price"), max_price_rows)
-    joined = orders.join(price, on="fruit", how="inner")
+    joined = orders.join(prices.select("fruit", "price"), on="fruit", how="inner")
     return joined.select(
         "order_id", "time", "fruit", "name", "kilogram", "price",
         (F.col("kilogram") * F.col("price")).alias("amount"),

@@ -1,48 +1,10 @@
-"""Join helpers: explicit, size-checked broadcasts and small materialisations."""
+"""Small intermediate results that several stages read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-from crashlens.session import new_output_dir
-
-# Spark's own default broadcast threshold: a plan whose statistics are below
-# this size is broadcast without counting it first.
-STATS_BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def plan_size_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (file sizes for scans), or None when unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def bounded_row_count(df: DataFrame, max_rows: int) -> int:
-    """Row count of ``df``, scanning at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count()
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` provably holds at most ``max_rows`` rows or fits Spark's broadcast size.
-
-    Plan statistics are used first (no job); otherwise a bounded count decides.
-    """
-    size = plan_size_bytes(df)
-    if size is not None and size <= STATS_BROADCAST_BYTES:
-        return True
-    return bounded_row_count(df, max_rows) <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its size is checked to be small.
-
-    Larger inputs are returned unchanged, so the join falls back to a
-    shuffle (sort-merge) join instead of shipping an unbounded table to
-    every executor.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+from crashlens.scratch import Scratch
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
@@ -50,8 +12,6 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
 
     Cuts the lineage (a lost executor re-reads the table instead of
     recomputing upstream stages) and gives later stages exact size
-    statistics.  Used for small per-crash results that several stages read.
+    statistics.  The table is removed when the process ends.
     """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession, name).write(df, name)

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from crashlens.operators.plan_utils import is_small
 from crashlens.schema import KEY, REPORT_KEY, REPORT_SCHEMA
 from crashlens.session import new_output_dir
 
@@ -22,13 +21,14 @@ def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = N
     path = new_output_dir(spark, table)
     if partition_by:
         # Cluster rows by the partition columns so each partition folder gets few
-        # files instead of one per task (a date holds one report row per crash).
-        df = df.repartition(*partition_by)
+        # files; rebalancing still splits a large date over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # Zero rows leave no file to read the columns from.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -43,7 +43,7 @@ def merge_upsert(
     key: list[str],
     supplied: list[str],
     now: Column | None = None,
-    max_broadcast_rows: int = 2_000_000,
+    keep_times: bool = False,
 ) -> DataFrame:
     """Set-based upsert of ``updates`` into ``stored`` on ``key``.
 
@@ -54,26 +54,12 @@ def merge_upsert(
     must already be unique per key.  Applying the same updates twice gives
     the same table.
 
-    When the updates are provably small (the usual case: a day's reports
-    against a large history) the stored table is never shuffled: updates are
-    broadcast into a left join, and inserts are the updates whose key is not
-    among the (equally small) set of matched keys.  Otherwise a full outer
-    join on the key is used.
+    With ``keep_times``, changed rows keep their ``update_time`` as well.
     """
     now = now if now is not None else F.current_timestamp()
     u = updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in supplied]).withColumn("_has_update", F.lit(True))
     s = stored.withColumn("_has_stored", F.lit(True))
-    if is_small(updates, max_broadcast_rows):
-        matched_side = s.join(F.broadcast(u), on=key, how="left")
-        matched_keys = stored.select(*key).join(F.broadcast(updates.select(*key)), on=key, how="left_semi").distinct()
-        inserts = u.join(F.broadcast(matched_keys), on=key, how="left_anti")
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored.schema.fields if f.name not in key]
-        inserts = inserts.selectExpr(
-            *[f"`{k}`" for k in key], *nulls, "CAST(NULL AS BOOLEAN) AS _has_stored", *[f"`_u_{c}`" for c in supplied], "_has_update"
-        )
-        joined = matched_side.unionByName(inserts)
-    else:
-        joined = s.join(u, on=key, how="full_outer")
+    joined = s.join(u, on=key, how="full_outer")
     same = " AND ".join(f"(`{c}` <=> `_u_{c}`)" for c in supplied) or "true"
     # Fresh ids above the stored maximum (one scalar), unique without a global sort.
     top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] if "id" in stored.columns else 0
@@ -92,7 +78,8 @@ def merge_upsert(
         elif name == "id":
             expr = f"CASE WHEN _inserted THEN {int(top)} + 1 + monotonically_increasing_id() ELSE id END"
         elif name == "update_time":
-            expr = "CASE WHEN _inserted OR _changed THEN _now ELSE update_time END"
+            touched = "_inserted" if keep_times else "_inserted OR _changed"
+            expr = f"CASE WHEN {touched} THEN _now ELSE update_time END"
         elif name == "create_time":
             expr = "CASE WHEN _inserted THEN _now ELSE create_time END"
         else:
@@ -121,7 +108,7 @@ DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 def text_to_int(c: Column) -> Column:
     """Integer part of a decimal numeral (after trimming white space); anything else is NULL."""
     t = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(t.rlike(DECIMAL_NUMERAL), t.try_cast("decimal(38,10)").try_cast("int"))
+    return F.when(t.rlike(DECIMAL_NUMERAL), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 def conform_reports(reports: DataFrame) -> DataFrame:
@@ -130,18 +117,16 @@ def conform_reports(reports: DataFrame) -> DataFrame:
     Stored values are kept; the two motor verdicts stored as text become
     integers; columns the layout lacks are added as NULL.
     """
-    numeral = DECIMAL_NUMERAL.replace("\\", "\\\\")
     exprs = []
     for field in REPORT_SCHEMA.fields:
         name, typ = field.name, field.dataType.simpleString()
         if name in RETYPED_TO_INT and name in reports.columns:
-            t = f"regexp_replace(CAST(`{name}` AS STRING), '^\\\\s+|\\\\s+$', '')"
-            exprs.append(f"CASE WHEN {t} RLIKE '{numeral}' THEN try_cast(try_cast({t} AS DECIMAL(38,10)) AS INT) END AS `{name}`")
+            exprs.append(text_to_int(F.col(name).cast("string")).alias(name))
         elif name in reports.columns:
             exprs.append(f"CAST(`{name}` AS {typ}) AS `{name}`")
         else:
             exprs.append(f"CAST(NULL AS {typ}) AS `{name}`")
-    return reports.selectExpr(*exprs)
+    return reports.select(*[F.expr(e) if isinstance(e, str) else e for e in exprs])
 
 
 # ------------------------------------------------------------ report upserts
@@ -183,7 +168,7 @@ def publish_copies(reports: DataFrame, now: Column | None = None) -> DataFrame:
     copies = stored.where(is_staged).withColumn("reportid", F.col("warningid"))
     copies = latest_per_key(copies, REPORT_KEY, [F.col("update_time").desc(), F.col("id").desc()])
     supplied = [c for c in stored.columns if c not in REPORT_KEY and c not in PUBLISH_KEEP]
-    merged = merge_upsert(stored, copies, REPORT_KEY, supplied, now)
+    merged = merge_upsert(stored, copies, REPORT_KEY, supplied, now, keep_times=True)
     # Inserted copies carry no recipients; merge_upsert already leaves unsupplied columns NULL.
     return merged
 

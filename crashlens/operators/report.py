@@ -15,7 +15,7 @@ from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import at_anchor
 from crashlens.functions.text import card_title, iso_time_utc8, report_id
 from crashlens.operators import faults, motion, safety
-from crashlens.operators.plan_utils import broadcast_if_small, materialize
+from crashlens.operators.plan_utils import materialize
 from crashlens.operators.summary import summarize
 from crashlens.schema import DEC, KEY, REPORT_SCHEMA
 
@@ -229,7 +229,7 @@ def failed_check_lists(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig =
 # ------------------------------------------------------------------ narrative
 
 def _num(x: Column, decimals: int) -> Column:
-    return F.coalesce(F.format_string(f"%.{decimals}f", F.bround(x, decimals)), F.lit("unknown"))
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.bround(x, decimals))).otherwise("unknown")
 
 
 def _door_text() -> Column:
@@ -293,15 +293,15 @@ def report_rows(
     ``env`` is a column of the findings (per crash, e.g. from a request) or a
     literal.  ``level`` is a one-row table with the report category's level;
     ``recipients`` maps ``list_name`` to the comma-joined recipient list.
-    Both are joined on keys, never crossed, and broadcast only when small.
+    Both are joined on keys, never crossed.
     """
     data = findings.join(anchor_identity(anchors), on=KEY, how="left").withColumn("env", env)
     data = data.withColumn(
         "list_name",
         F.when(F.col("env") == 1, "recipients_pre").when(F.col("env") == 2, "recipients_pro").otherwise("recipients_dev"),
     ).withColumn("business_type", F.lit(CRASH_BUSINESS_TYPE))
-    data = data.join(broadcast_if_small(recipients.select("list_name", F.col("value").alias("user_list")), cfg.max_broadcast_rows), on="list_name", how="left")
-    data = data.join(broadcast_if_small(level.select("business_type", "level"), cfg.max_broadcast_rows), on="business_type", how="left")
+    data = data.join(recipients.select("list_name", F.col("value").alias("user_list")), on="list_name", how="left")
+    data = data.join(level.select("business_type", "level"), on="business_type", how="left")
     computed = {
         "reportid": report_id(F.col("anchor_warning_id"), F.col("env")),
         "basic_crash_time": iso_time_utc8(F.col("t0")),

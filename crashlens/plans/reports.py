@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.operators import episodes, publish, requests
-from crashlens.operators.plan_utils import broadcast_if_small, materialize
+from crashlens.functions.text import location_city as city_of_location
 from crashlens.operators.report import crash_findings, narrative_column, report_rows
 from crashlens.schema import KEY, REPORT_KEY, REPORT_SCHEMA
 from crashlens.sources.tables import read_frames, read_table
@@ -103,7 +103,9 @@ def build_reports(
 def store_reports(spark: SparkSession, tables_dir: str, rows: DataFrame, now: Column | None = None) -> DataFrame:
     """Upsert report rows into the stored report table (one new snapshot) and return that table."""
     stored = read_table(spark, tables_dir, "crash_reports")
-    supplied = [c for c in REPORT_SCHEMA.names if c not in REPORT_KEY and c not in ("id", "create_time", "update_time")]
+    # Weather is added by its own job; a new report must not wipe it.
+    kept = {*REPORT_KEY, "id", "create_time", "update_time", *WEATHER_COLUMNS}
+    supplied = [c for c in REPORT_SCHEMA.names if c not in kept]
     table = publish.upsert_reports(stored, rows, supplied, now)
     return publish.write_snapshot(table, "crash_reports", partition_by=["crash_date"])
 
@@ -120,8 +122,10 @@ def crash_report(spark: SparkSession, tables_dir: str, env: int = PRODUCTION, cf
     rows, categories, anchors = _build(spark, tables_dir, env, cfg)
     rows = publish.write_snapshot(rows, "crash_report_rows", partition_by=["crash_date"])
     publish.write_snapshot(categories, "report_categories")
-    store_reports(spark, tables_dir, rows)
-    publish.write_snapshot(publish.notification_messages(rows), "notification_outbox")
+    stored = store_reports(spark, tables_dir, rows)
+    # The stored rows carry the ids that messages refer to.
+    new = stored.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_semi")
+    publish.write_snapshot(publish.notification_messages(new), "notification_outbox")
     # The first-impact table already lists every vehicle-day with an impact.
     alerts = requests.missing_data_alerts(read_table(spark, tables_dir, "crash_requests"), impacts=anchors)
     publish.write_snapshot(alerts, "alert_outbox")
@@ -137,8 +141,7 @@ def crash_backfill(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFA
     reqs = requests.distinct_requests(read_table(spark, tables_dir, "crash_requests"))
     wanted = reqs.select(*KEY, "env").distinct()
     frames = read_frames(spark, tables_dir)
-    keys = broadcast_if_small(wanted.select(*KEY).distinct(), cfg.max_broadcast_rows)
-    frames = frames.join(keys, on=KEY, how="left_semi")
+    frames = frames.join(wanted.select(*KEY), on=KEY, how="left_semi")
     rows, _ = build_reports(spark, tables_dir, cfg=cfg, frames=frames, envs=wanted)
     rows = publish.write_snapshot(rows, "backfill_report_rows", partition_by=["crash_date"])
     store_reports(spark, tables_dir, rows)
@@ -283,7 +286,7 @@ def category_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored level returned to each registration call."""
     _, levels = _register(spark, tables_dir, [CRASH_CATEGORY, IMPACT_CATEGORY])
-    return levels
+    return levels.drop("call_no")
 
 
 def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,46 +328,33 @@ WEATHER_COLUMNS = ["env_weather", "env_wet", "env_wind_speed", "env_visibility"]
 NO_VISIBILITY = "no data"
 
 
-def weather_enrich_reports(reports: DataFrame, weather: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add weather fields to reports by the city of their location.
+def weather_enrich_reports(reports: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add weather fields to reports by the place of their location.
 
-    ``weather`` holds ``city`` and the four weather columns.  City keys are
-    compared without surrounding hyphens; a report without a match keeps
-    NULL weather and gets the "no data" visibility label.
+    ``weather`` holds ``city`` (a city without leading hyphens, or a whole location
+    that names none), ``weather``, ``humidity``, ``wind_speed`` and ``visibility``.
+    A report whose place has no entry keeps the weather stored with it; without
+    any visibility it gets the "no data" label.
     """
-    from crashlens.functions.text import location_city as city_of
-
-    key = F.regexp_replace(city_of(F.col("basic_crash_location")), r"^-+|-+$", "")
-    table = weather.select(
-        F.regexp_replace(F.col("city"), r"^-+|-+$", "").alias("_city"),
-        *[F.col(c).cast("string").alias(f"_w_{c}") for c in WEATHER_COLUMNS],
-    ).dropDuplicates(["_city"])
-    joined = reports.withColumn("_city", key).join(broadcast_if_small(table, cfg.max_broadcast_rows), on="_city", how="left")
+    place = lambda c: F.regexp_replace(c, r"^-+", "")
+    fields = dict(zip(WEATHER_COLUMNS, ("weather", "humidity", "wind_speed", "visibility")))
+    looked_up = weather.groupBy(place(F.col("city")).alias("_place")).agg(F.max(F.struct("city", *fields.values())).alias("_w"))
+    joined = reports.withColumn("_place", place(city_of_location(F.col("basic_crash_location")))).join(looked_up, on="_place", how="left")
     cols = []
-    for c in reports.columns:
-        if c == "env_visibility":
-            cols.append(F.coalesce(F.col("_w_env_visibility"), F.lit(NO_VISIBILITY)).alias(c))
-        elif c in WEATHER_COLUMNS:
-            cols.append(F.col(f"_w_{c}").alias(c))
-        else:
-            cols.append(F.col(c))
+    for field in reports.schema.fields:
+        c = F.col(field.name)
+        if field.name in fields:
+            c = F.coalesce(F.col(f"_w.{fields[field.name]}").cast(field.dataType), c)
+        if field.name == "env_visibility":
+            c = F.coalesce(c, F.lit(NO_VISIBILITY))
+        cols.append(c.alias(field.name))
     return joined.select(*cols)
 
 
-def _weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored per-city weather table, or an empty one when the folder has none."""
-    from crashlens.sources.tables import path_exists, table_path
-
-    path = table_path(spark, tables_dir, "city_weather")
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], "city string, env_weather string, env_wet string, env_wind_speed string, env_visibility string")
-
-
-def weather_enrich(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+def weather_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored reports with weather, humidity, wind and visibility by city."""
     reports = publish.conform_reports(read_table(spark, tables_dir, "crash_reports"))
-    out = weather_enrich_reports(reports, _weather_table(spark, tables_dir), cfg)
+    out = weather_enrich_reports(reports, read_table(spark, tables_dir, "city_weather"))
     return out.select("id", *REPORT_KEY, "basic_crash_location", *WEATHER_COLUMNS)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.operators import publish, requests
-from crashlens.operators.plan_utils import broadcast_if_small
 from crashlens.plans.reports import build_reports
 from crashlens.schema import KEY, REPORT_KEY
 from crashlens.session import shared_dir
@@ -39,8 +38,7 @@ def _answer_batch(spark: SparkSession, tables_dir: str, out_root: str, cfg: Cras
         reqs = requests.distinct_requests(batch)
         wanted = reqs.select(*KEY, "env").distinct()
         frames = read_frames(spark, tables_dir)
-        keys = broadcast_if_small(wanted.select(*KEY).distinct(), cfg.max_broadcast_rows)
-        frames = frames.join(keys, on=KEY, how="left_semi")
+        frames = frames.join(wanted.select(*KEY), on=KEY, how="left_semi")
         rows, _ = build_reports(spark, tables_dir, cfg=cfg, frames=frames, envs=wanted)
         attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
         rows = rows.withColumn("batch_id", F.lit(batch_id)).withColumn("update_time", F.current_timestamp())

@@ -180,23 +180,17 @@ def test_valid_samples_and_complete_frames(spark):
     assert sorted((r.ts - T0, r.seq) for r in done) == [(-2000, 31)]
 
 
-def test_date_sliced_episode_join_equals_broadcast_join(spark):
-    import dataclasses
+def test_episode_join_is_the_same_broadcast_or_shuffled(spark):
     import os
 
-    from crashlens.config import DEFAULT_CONFIG
     from crashlens.sources.tables import read_frames
     from tests.conftest import data_root
 
-    frames_ = read_frames(spark, os.path.join(data_root(), "sf0.01"))
-    anchors = episodes.crash_anchors(frames_)
-    n = anchors.count()
+    frames_ = read_frames(spark, os.path.join(data_root(), "sf0.001"))
     whole = sorted(tuple(r) for r in episodes.crash_episodes(frames_).collect())
-    sliced_cfg = dataclasses.replace(DEFAULT_CONFIG, max_broadcast_rows=max(1, n // 4))
-    slices, oversized = episodes.date_slices(anchors, sliced_cfg.max_broadcast_rows)
-    assert len(slices) + len(oversized) > 1
-    sliced = episodes.episode_rows(frames_, anchors, sliced_cfg).select("seq", "vin", "crash_date", "ts", "t0", "dt")
-    assert sorted(tuple(r) for r in sliced.collect()) == whole
-    tiny = dataclasses.replace(DEFAULT_CONFIG, max_broadcast_rows=1)
-    assert sorted(tuple(r) for r in episodes.episode_rows(frames_, anchors, tiny).select(
-        "seq", "vin", "crash_date", "ts", "t0", "dt").collect()) == whole
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(tuple(r) for r in episodes.crash_episodes(frames_).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -39,10 +39,10 @@ def test_category_registration_keeps_stored_level(spark):
 
 
 def test_text_to_int(spark):
-    values = ["0", " 1 ", "1.0", "-2.7", "+3", "n/a", "", None, "1e3", ".5"]
+    values = ["0", " 1 ", "1.0", "-2.7", "+3", "n/a", "", None, "1e3", ".5", "1.99999999999"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.i for r in df.select(publish.text_to_int(F.col("v")).alias("i")).collect()]
-    assert got == [0, 1, 1, -2, 3, None, None, None, None, None]
+    assert got == [0, 1, 1, -2, 3, None, None, None, None, None, 1]
 
 
 def test_notification_messages_keep_nulls(spark):
@@ -51,3 +51,18 @@ def test_notification_messages_keep_nulls(spark):
     msg = json.loads(publish.notification_messages(reports).first().message)
     assert msg == {"businessType": 1, "reportId": "W_dev", "vin": "V", "level": None, "triggerTime": 123,
                    "happenLocation": "loc", "cardTitle": "title", "userList": None}
+
+
+def test_copies_keep_the_times_of_matched_rows(spark):
+    rows = spark.sql("""
+        SELECT 1L AS id, 'V' AS vin, 20240101 AS crash_date, 'W' AS reportid, 5L AS ts, 'W' AS warningid, 'old' AS card_title, 'me' AS user_list,
+               timestamp '2024-01-01' AS create_time, timestamp '2024-01-02' AS update_time
+        UNION ALL SELECT 2L, 'V', 20240101, 'W_dev', 5L, 'W', 'new', 'you', timestamp '2024-02-01', timestamp '2024-02-02'""")
+    got = {r.id: r for r in publish.publish_copies(rows).collect()}
+    assert len(got) == 2
+    assert (got[1].card_title, got[1].user_list, got[1].update_time.day, got[1].update_time.month) == ("new", "me", 2, 1)
+
+
+def test_snapshot_without_rows_keeps_its_columns(spark):
+    empty = spark.createDataFrame([], "crash_date int, vin string")
+    assert sorted(publish.write_snapshot(empty, "nothing", partition_by=["crash_date"]).columns) == ["crash_date", "vin"]

@@ -61,3 +61,28 @@ def test_summary_prompts_one_per_crash(spark):
     for p in prompts:
         assert f"Vehicle: {p.vin}" in p.prompt and "Driving style:" in p.prompt
         assert p.prompt.startswith("Example facts:") and p.prompt.rstrip().endswith("do not speculate about causes.")
+
+
+def test_stored_weather_survives_a_report_run(spark, sf0001):
+    from crashlens.plans import reports
+    from crashlens.schema import REPORT_KEY
+    from crashlens.sources.tables import read_table
+
+    stored = read_table(spark, sf0001, "crash_reports")
+    rows = reports.crash_report(spark, sf0001)
+    table = reports.store_reports(spark, sf0001, rows)
+    count = lambda df: df.where("env_weather is not null").count()
+    assert count(table) == count(stored)
+    assert table.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_semi").where("id is null").isEmpty()
+
+
+def test_report_run_without_any_impact(spark, sf0001, tmp_path):
+    import os
+
+    from crashlens.plans import reports
+
+    for name in os.listdir(sf0001):
+        if name != "signal_frames.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    spark.read.parquet(os.path.join(sf0001, "signal_frames.parquet")).where("impctevntsts is null or impctevntsts != 1").write.parquet(str(tmp_path / "signal_frames.parquet"))
+    assert reports.crash_report(spark, str(tmp_path)).count() == 0

@@ -86,7 +86,16 @@ def test_weather_join_by_city(spark):
         [(1, "甲省-乙市-丙区-丁镇", None, None, None, None), (2, "无匹配", None, None, None, None)],
         "id long, basic_crash_location string, env_weather string, env_wet string, env_wind_speed string, env_visibility string",
     )
-    weather = spark.createDataFrame([("乙市", "rain", "80%", "3", "2km")], "city string, env_weather string, env_wet string, env_wind_speed string, env_visibility string")
+    weather = spark.createDataFrame([("乙市", "rain", 80, 3.0, 2000)], "city string, weather string, humidity int, wind_speed double, visibility int")
     got = {r.id: r for r in weather_enrich_reports(reports, weather).collect()}
-    assert (got[1].env_weather, got[1].env_visibility) == ("rain", "2km")
+    assert (got[1].env_weather, got[1].env_wet, got[1].env_visibility) == ("rain", "80", "2000")
     assert (got[2].env_weather, got[2].env_visibility) == (None, "no data")
+    stored = reports.selectExpr("id", "'unlisted' AS basic_crash_location", "'snow' AS env_weather", "env_wet", "env_wind_speed", "'900' AS env_visibility")
+    assert {(r.env_weather, r.env_visibility) for r in weather_enrich_reports(stored, weather).collect()} == {("snow", "900")}
+
+
+def test_fault_text_must_be_one_whole_object(spark):
+    texts = ['{"A":"x"}', '{"A":"x"}}', '{"A":"x","A":["y","z"]}', '{"A":"x"},{"B":"y"}', "null", "", None, "[1]"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: [(e.dtc_number, e.ecus) for e in r.e] for r in rows.select("i", fault_entries(F.col("t")).alias("e")).collect()}
+    assert got == {0: [("A", ["x"])], 1: [], 2: [("A", ["y", "z"])], 3: [], 4: [], 5: [], 6: [], 7: []}
