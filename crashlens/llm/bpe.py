@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crashlens.llm.shingles import word_hashes
 
-WHITE_SPACE = "\t-\r \u0085   -     　"
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # for the brackets of a pattern
 CACHED_CHUNKS = 400_000
 PIECE_CHARS = 1 << 16
 GROUP_CHARS = 1 << 21
@@ -235,7 +235,7 @@ class TextEncoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.mark = next(iter(self.special), "\0")[:2]
         self.gap = re.compile(f"[{WHITE_SPACE}]")
-        self.wide_gap = re.compile(f"[{''.join(c for c in WHITE_SPACE if not c.isascii())}]")
+        self.wide_gap = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
     def pieces(self, text: str) -> Iterator[str]:
         """The text cut at white space, which no token spans, about every ``PIECE_CHARS`` characters."""
