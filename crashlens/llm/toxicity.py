@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from crashlens.llm.labelled_text import counted_features, held_out, row_sums, sample, score_texts
+from crashlens.llm.labelled_text import counted_features, held_out, sample, score_texts
 from crashlens.llm.shingles import byte_sums, span_hashes, word_spans
 
 BUCKETS = 1 << 18
