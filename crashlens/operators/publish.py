@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from crashlens.schema import KEY, REPORT_KEY, REPORT_SCHEMA
+from crashlens.schema import REPORT_KEY, REPORT_SCHEMA
 from crashlens.session import new_output_dir
 
 
