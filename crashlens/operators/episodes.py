@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from crashlens.config import DEFAULT_CONFIG, CrashConfig
+from crashlens.config import DEFAULT_CONFIG, CrashConfig, Range
 from crashlens.functions.series import is_fractional, present, valid
 from crashlens.operators.plan_utils import materialize
 from crashlens.schema import KEY, SIGNAL_TYPES
@@ -58,8 +58,10 @@ def crash_anchors(frames: DataFrame) -> DataFrame:
     return materialize(first_impact(frames), "crash_anchors")
 
 
-def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every telemetry row inside its vehicle-day's episode, with ``t0`` and ``dt``.
+def episode_rows(
+    frames: DataFrame, anchors: DataFrame | None = None, cfg: CrashConfig = DEFAULT_CONFIG, span: Range | None = None
+) -> DataFrame:
+    """Every telemetry row inside its vehicle-day's episode, or within ``span`` of the impact, with ``t0`` and ``dt``.
 
     The anchors (one row per crash) are written once, so Spark knows their size
     when it picks the join.  While they fit its broadcast threshold, the telemetry
@@ -68,7 +70,7 @@ def episode_rows(frames: DataFrame, anchors: DataFrame | None = None, cfg: Crash
     """
     if anchors is None:
         anchors = crash_anchors(frames)
-    lo, hi = cfg.episode
+    lo, hi = span or cfg.episode
     rows = frames.join(anchors.select(*KEY, "t0"), on=KEY).where(F.col("ts").between(F.col("t0") + lo, F.col("t0") + hi))
     return rows.withColumn("dt", F.col("ts") - F.col("t0"))
 
@@ -78,7 +80,7 @@ def crash_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> Data
     return episode_rows(frames, cfg=cfg).select("seq", *KEY, "ts", "t0", "dt")
 
 
-def merge_frames(rows: DataFrame) -> DataFrame:
+def merge_frames(rows: DataFrame, text: bool = True) -> DataFrame:
     """Fold episode rows sharing a timestamp into one frame.
 
     Each signal takes, among the rows whose value is neither NULL nor NaN,
@@ -91,7 +93,8 @@ def merge_frames(rows: DataFrame) -> DataFrame:
     row count and fault parts in an object aggregate.  Both are partial
     (combined map-side), so a timestamp with many repeated rows is reduced
     before the shuffle, and both come out hash-partitioned on the same keys,
-    so joining them back needs no further exchange.
+    so joining them back needs no further exchange.  Without ``text`` only the
+    numeric signals are merged, and the telemetry is read once.
     """
     group = [*KEY, "ts", "t0"]
 
@@ -100,21 +103,31 @@ def merge_frames(rows: DataFrame) -> DataFrame:
         return F.max_by(F.col(name), F.when(keep, F.col("seq"))).alias(name)
 
     numeric = [n for n, t in SIGNAL_TYPES.items() if not isinstance(t, T.StringType)]
-    text = [n for n, t in SIGNAL_TYPES.items() if isinstance(t, T.StringType)]
+    textual = [n for n, t in SIGNAL_TYPES.items() if isinstance(t, T.StringType)]
     numbers = rows.groupBy(*group).agg(*[latest_present(n) for n in numeric])
+    if not text:
+        return numbers.withColumn("dt", F.col("ts") - F.col("t0"))
     parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")))
     texts = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[latest_present(n) for n in text],
+        *[latest_present(n) for n in textual],
         F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts"),
     )
     merged = numbers.join(texts, on=group, how="inner")
     return merged.select(*group, "n_rows", *SIGNAL_TYPES, "dtc_parts").withColumn("dt", F.col("ts") - F.col("t0"))
 
 
-def merged_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG, anchors: DataFrame | None = None) -> DataFrame:
-    """Merged episode frames, the common input of every per-crash diagnostic."""
-    return merge_frames(episode_rows(frames, anchors, cfg))
+def merged_episodes(
+    frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG, anchors: DataFrame | None = None,
+    ranges: tuple[Range, ...] = (), text: bool = True,
+) -> DataFrame:
+    """Merged episode frames, the common input of every per-crash diagnostic.
+
+    A diagnostic that looks only at some ``ranges`` gets the frames from the
+    first to the last of them, the impact frame included, so no crash is lost.
+    """
+    span = (min(0, *(lo for lo, _ in ranges)), max(0, *(hi for _, hi in ranges))) if ranges else None
+    return merge_frames(episode_rows(frames, anchors, cfg, span), text)
 
 
 def valid_samples(frames: DataFrame, column: str, sentinel: float = DEFAULT_CONFIG.sentinel) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Fleet-level statistics over all crashes: severity quantiles, impact sectors, check failure rates."""
+"""Fleet-level results over all crashes: severity, impact sectors, check failures, signal coverage, assist use and chart data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
-from crashlens.functions.series import at_anchor
+from crashlens.functions.series import at_anchor, valid
 from crashlens.operators import motion, safety
 from crashlens.operators.summary import summarize
-from crashlens.schema import KEY
+from crashlens.schema import KEY, SIGNAL_TYPES
 
 
 def _model_at_impact():
@@ -87,3 +87,51 @@ def safety_check_failure_rates(merged: DataFrame, cfg: CrashConfig = DEFAULT_CON
         F.count("verdict").alias("n_evaluated"),
         F.count_if(F.col("verdict") == 0).alias("n_failed"),
     )
+
+
+# Measured signals: all numbers but the impact flag and its clock.
+COVERED_SIGNALS = [n for n, t in SIGNAL_TYPES.items() if isinstance(t, (T.DoubleType, T.IntegerType)) and n != "impctevntsts"]
+
+
+def signal_coverage(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per vehicle model and signal: how many crashes and frames have a reading, none, or the missing-value marker.
+
+    Frames are counted per crash first, so only one row per crash is spread over the signals.
+    """
+    counts = [F.count(F.lit(1)).alias("n_frames")]
+    for name in COVERED_SIGNALS:
+        counts += [F.count_if(valid(name, cfg.sentinel)).alias(f"{name}_valid"), F.count_if(F.col(name) == cfg.sentinel).alias(f"{name}_sentinel")]
+    wide = summarize(merged, [*motion.vehicle_facts_aggs(cfg), *counts])
+    signals = F.array(*[
+        F.struct(F.lit(n).alias("signal"), F.col(f"{n}_valid").alias("n_valid"), F.col(f"{n}_sentinel").alias("n_sentinel")) for n in COVERED_SIGNALS
+    ])
+    rows = wide.select(F.col("basic_vehicle_model").alias("vehicle_model"), "n_frames", F.inline(signals))
+    return rows.groupBy("vehicle_model", "signal").agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.count_if(F.col("n_valid") == 0).alias("n_silent"),
+        *[F.sum(c).alias(c) for c in ("n_frames", "n_valid", "n_sentinel")],
+    )
+
+
+def assist_involvement(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per software version and driver-assist feature: crashes with it active before or at the impact, or without a collision warning."""
+    at_impact = [at_anchor(signal).alias(f"{name}_code") for name, (signal, _, _) in motion.ASSIST_RUNS.items()]
+    wide = motion.derive_driver_assist(summarize(merged, [*motion.driver_assist_aggs(cfg), *at_impact, at_anchor("soft_version").alias("soft_version")]), cfg)
+    features = F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(f"{name}_start").isNotNull().alias("active"), F.col(f"{name}_code").between(lo, hi).alias("at_impact"))
+        for name, (_, lo, hi) in motion.ASSIST_RUNS.items()
+    ])
+    rows = wide.select("soft_version", "fcw_status", F.inline(features))
+    return rows.groupBy("soft_version", "feature").agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.count_if("active").alias("n_active"),
+        F.count_if("at_impact").alias("n_at_impact"),
+        F.count_if(F.col("active") & (F.col("fcw_status") == 0)).alias("n_unwarned"),
+    )
+
+
+def chart_series(merged: DataFrame, signals: list[str], cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every valid sample of the given numeric signals over the merged frames: ``signal, ts, dt, value``."""
+    samples = F.array(*[F.struct(F.lit(n).alias("signal"), F.when(valid(n, cfg.sentinel), F.col(n)).cast("double").alias("value")) for n in signals])
+    none = F.array().cast("array<struct<signal:string,value:double>>")
+    return merged.select(*KEY, "ts", "dt", F.inline(samples if signals else none)).where("value IS NOT NULL").select(*KEY, "signal", "ts", "dt", "value")

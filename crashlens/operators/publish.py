@@ -2,21 +2,30 @@
 
 Stored tables are Parquet snapshots.  Every write goes to a fresh snapshot
 folder (never the one being read), so a failed or retried job leaves the
-previous snapshot intact; readers switch to the new snapshot once written.
+previous snapshot intact.  Where ``crashlens.output.dir`` is set, later jobs
+read the newest released snapshot in place of the table first given.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crashlens.schema import REPORT_KEY, REPORT_SCHEMA
 from crashlens.session import new_output_dir
+from crashlens.sources.tables import release_snapshot
 
 
-def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new snapshot of ``table`` in the shared folder and return it read back."""
+def write_snapshot(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, before_release: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Write ``df`` as a new snapshot of ``table`` in the shared folder and return it read back.
+
+    ``before_release`` gets the written table before later jobs can see it: if
+    that step fails, the next run does the whole job again.
+    """
     spark = df.sparkSession
     path = new_output_dir(spark, table)
     if partition_by:
@@ -28,7 +37,11 @@ def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     # Zero rows leave no file to read the columns from.
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    if before_release:
+        before_release(written)
+    release_snapshot(spark, path)
+    return written
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -154,6 +167,23 @@ PUBLISH_SUFFIXES = ("_dev", "_pre", "_branch")
 PUBLISH_KEEP = ("id", "user_list", "create_time", "update_time")
 
 
+def is_staged() -> Column:
+    """Whether a report belongs to another environment than production."""
+    return reduce(lambda a, b: a | b, [F.col("reportid") == F.concat(F.col("warningid"), F.lit(s)) for s in PUBLISH_SUFFIXES])
+
+
+def with_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """New reports, and a copy of each non-production one under its bare warning id.
+
+    A copy keeps the recipients stored under that id, and gives way to a new production report.
+    """
+    copies = rows.where(is_staged()).withColumn("_from", F.col("reportid")).withColumn("reportid", F.col("warningid"))
+    copies = latest_per_key(copies, REPORT_KEY, [F.col("_from").desc()]).drop("_from", "user_list")
+    copies = copies.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_anti")
+    recipients = stored.groupBy(*REPORT_KEY).agg(F.max("user_list").alias("user_list"))
+    return rows.unionByName(copies.join(recipients, on=REPORT_KEY, how="left"))
+
+
 def publish_copies(reports: DataFrame, now: Column | None = None) -> DataFrame:
     """Store every non-production report also under its bare warning id.
 
@@ -162,10 +192,7 @@ def publish_copies(reports: DataFrame, now: Column | None = None) -> DataFrame:
     """
     now = now if now is not None else F.current_timestamp()
     stored = conform_reports(reports)
-    is_staged = reduce(
-        lambda a, b: a | b, [F.col("reportid") == F.concat(F.col("warningid"), F.lit(s)) for s in PUBLISH_SUFFIXES]
-    )
-    copies = stored.where(is_staged).withColumn("reportid", F.col("warningid"))
+    copies = stored.where(is_staged()).withColumn("reportid", F.col("warningid"))
     copies = latest_per_key(copies, REPORT_KEY, [F.col("update_time").desc(), F.col("id").desc()])
     supplied = [c for c in stored.columns if c not in REPORT_KEY and c not in PUBLISH_KEEP]
     merged = merge_upsert(stored, copies, REPORT_KEY, supplied, now, keep_times=True)

@@ -17,7 +17,7 @@ from crashlens.functions.text import card_title, iso_time_utc8, report_id
 from crashlens.operators import faults, motion, safety
 from crashlens.operators.plan_utils import materialize
 from crashlens.operators.summary import summarize
-from crashlens.schema import DEC, KEY, REPORT_SCHEMA
+from crashlens.schema import DEC, KEY, REPORT_KEY, REPORT_SCHEMA
 
 CRASH_BUSINESS_TYPE = 1
 ECALL_UNKNOWN = -1
@@ -228,50 +228,69 @@ def failed_check_lists(merged: DataFrame, mapping: DataFrame, cfg: CrashConfig =
 
 # ------------------------------------------------------------------ narrative
 
+def _known(x: Column) -> Column:
+    return F.coalesce(x.cast("string"), F.lit("unknown"))
+
+
 def _num(x: Column, decimals: int) -> Column:
-    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.bround(x, decimals))).otherwise("unknown")
+    """The number with halves rounded to even; rounding leaves no sign on a zero."""
+    rounded = F.bround(x.cast("double"), decimals)
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", F.when(rounded == 0, 0.0).otherwise(rounded))).otherwise("unknown")
 
 
 def _door_text() -> Column:
-    groups = safety.door_groups(F.col("doors"))
     parts = F.transform(
-        groups,
-        lambda g: F.concat_ws(
-            " ",
-            F.array_join(F.transform(g["doors"], lambda d: F.regexp_replace(d, "_", " ")), " and "),
-            F.regexp_replace(g["status"], "_", " "),
-            F.when(g["open_s"].isNotNull(), F.concat(F.lit("after "), g["open_s"].cast("string"), F.lit(" s"))),
+        safety.door_groups(F.col("doors")),
+        lambda g: F.concat(
+            F.array_join(g["doors"], ", "), F.lit(" "), g["status"],
+            F.when(g["status"] == "opened", F.concat(F.lit(" after "), _known(g["open_s"]), F.lit(" s"))).otherwise(""),
         ),
     )
     return F.array_join(parts, "; ")
 
 
-def narrative_column(cfg: CrashConfig = DEFAULT_CONFIG) -> Column:
-    """One paragraph describing the crash, from the findings."""
+def narrative_column() -> Column:
+    """One paragraph describing the crash, from the findings; missing values read "unknown"."""
+    text = lambda name: _known(F.col(name))
+    return F.concat(
+        F.lit("Vehicle "), text("vin"), F.lit(" had a severe crash on "), text("crash_date"),
+        F.lit("; airbags deployed. Drive mode "), text("basic_drive_mode"),
+        F.lit(", belt "), F.when(F.col("belt_worn"), "worn").otherwise("not worn"),
+        F.lit(", style "), text("style"), F.lit(", motion "), text("prev_vehicle_status"),
+        F.lit(". Before impact: speed "), _num(F.col("prev_vehspd"), 0),
+        F.lit(" km/h, accelerator "), _num(F.col("prev_vcuaccrpedlrat"), 0),
+        F.lit(" %, brake "), _num(F.col("prev_brkpedlperct"), 0),
+        F.lit(" %. At impact: "), _num(F.col("basic_crash_lonaccr"), 2),
+        F.lit(" g longitudinal, "), _num(F.col("basic_crash_lataccr"), 2),
+        F.lit(" g lateral, pedals "), text("pedal_behaviour"),
+        F.lit(". Checks before: "), text("pre_summary"), F.lit("; after: "), text("post_summary_list"),
+        F.lit(". Doors: "), _door_text(), F.lit(". Driver exit: "),
+        F.coalesce(F.concat(F.lit("after "), F.col("exit_s").cast("string"), F.lit(" s")), F.lit("none seen")), F.lit("."),
+    )
+
 
-    def text(c: str) -> Column:
-        return F.coalesce(F.regexp_replace(F.col(c), "_", " "), F.lit("unknown"))
+# ------------------------------------------------------ stored against fresh
 
-    exit_text = F.when(
-        F.col("exit_s").isNull(), F.lit("No driver exit was seen within a minute of the impact.")
-    ).otherwise(F.concat(F.lit("The driver's seat was empty "), F.col("exit_s").cast("string"), F.lit(" s after the impact.")))
-    return F.concat(
-        F.lit("Vehicle "), F.col("vin"), F.lit(" crashed on "), iso_time_utc8(F.col("t0")),
-        F.lit(" in "), text("basic_drive_mode"), F.lit(" driving mode. The seat belt was "),
-        F.when(F.col("belt_worn"), F.lit("worn")).otherwise(F.lit("not worn")),
-        F.lit(". Driving over the ten minutes before the impact was "), text("style"),
-        F.lit(". Just before the impact the vehicle was "), text("prev_vehicle_status"),
-        F.lit(f", with a peak speed of "), _num(F.col("prev_vehspd"), 0),
-        F.lit(f" km/h over the last {cfg.motion_samples} samples, brake pedal at "), _num(F.col("prev_brkpedlperct"), 0),
-        F.lit("% and accelerator pedal at "), _num(F.col("prev_vcuaccrpedlrat"), 0),
-        F.lit(f"% over the last {cfg.pedal_samples} samples, longitudinal acceleration "), _num(F.col("prev_lonaccr"), 2),
-        F.lit(" g and lateral acceleration "), _num(F.col("prev_lataccr"), 2),
-        F.lit(" g. Pedal use at the impact: "), text("pedal_behaviour"),
-        F.lit(". Failed checks before the impact: "), F.col("pre_summary"),
-        F.lit(". Failed checks after the impact: "), F.col("post_summary_list"),
-        F.lit(". Doors: "), _door_text(),
-        F.lit(". "), exit_text,
+def outdated_reports(stored: DataFrame, merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each stored report with what today's telemetry says of it.
+
+    ``status`` is "no_impact", "moved" (another impact time), "changed" (another
+    measurement, named in ``changed_columns``) or "current".  Measurements are the
+    stored decimals; fault codes aren't needed for them, so none are looked up.
+    """
+    measured = sorted(f.name for f in stored.schema.fields if f.dataType == DEC)
+    findings = derive_findings(crash_summary(merged, cfg), cfg)
+    fresh = findings.select(*KEY, "t0", *[F.col(FINDING_OF.get(c, c)).try_cast(DEC).alias(f"_{c}") for c in measured])
+    joined = stored.join(fresh, on=KEY, how="left")
+    differs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in measured]).cast("array<string>")
+    changed = F.when(F.col("t0").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(differs))
+    status = (
+        F.when(F.col("t0").isNull(), "no_impact")
+        .when(~F.col("ts").eqNullSafe(F.col("t0")), "moved")
+        .when(F.size("changed_columns") > 0, "changed")
+        .otherwise("current")
     )
+    return joined.withColumn("changed_columns", changed).select("id", *REPORT_KEY, "t0", status.alias("status"), "changed_columns")
 
 
 # -------------------------------------------------------------- report rows
@@ -280,6 +299,22 @@ def anchor_identity(anchors: DataFrame) -> DataFrame:
     return anchors.select(*KEY, F.col("warning_id").alias("anchor_warning_id"), F.col("vid").alias("anchor_vid"))
 
 
+# Report columns whose finding has another name.
+FINDING_OF = {
+    "ts": "t0",
+    "basic_driving_style": "style",
+    "env_ambrawt": "anchor_ambtraw",
+    "post_win_open_perct_driver": "window_driver",
+    "post_win_open_perct_pass": "window_passenger",
+    "post_win_open_perct_rearleft": "window_rear_left",
+    "post_win_open_perct_rearright": "window_rear_right",
+    "basic_swrt": "anchor_soft_version",
+    "prev_fcw_status": "fcw_status",
+    "prev_aeb_status": "aeb_status",
+    **{f"figure_{n}_{e}": f"{n}_{e}" for n in ("noa", "acc", "lcc", "aeb") for e in ("start", "end")},
+}
+
+
 def report_rows(
     findings: DataFrame,
     anchors: DataFrame,
@@ -291,7 +326,8 @@ def report_rows(
     """Rows of the stored report layout (``id`` and times are set when stored).
 
     ``env`` is a column of the findings (per crash, e.g. from a request) or a
-    literal.  ``level`` is a one-row table with the report category's level;
+    literal.  Findings with a ``requested_id`` are reported under that warning
+    id instead of the impact frame's own.  ``level`` is a one-row table with the report category's level;
     ``recipients`` maps ``list_name`` to the comma-joined recipient list.
     Both are joined on keys, never crossed.
     """
@@ -302,29 +338,16 @@ def report_rows(
     ).withColumn("business_type", F.lit(CRASH_BUSINESS_TYPE))
     data = data.join(recipients.select("list_name", F.col("value").alias("user_list")), on="list_name", how="left")
     data = data.join(level.select("business_type", "level"), on="business_type", how="left")
+    warning_id = F.col("requested_id" if "requested_id" in findings.columns else "anchor_warning_id")
     computed = {
-        "reportid": report_id(F.col("anchor_warning_id"), F.col("env")),
+        "warningid": warning_id,
+        "reportid": report_id(warning_id, F.col("env")),
         "basic_crash_time": iso_time_utc8(F.col("t0")),
         "card_title": card_title(F.col("vin"), F.col("env")),
-        "post_summary": narrative_column(cfg),
+        "post_summary": narrative_column(),
     }
     data = data.withColumns({f"_r_{k}": v for k, v in computed.items()})
-    renamed = {
-        "ts": "t0",
-        "vid": "anchor_vid",
-        "warningid": "anchor_warning_id",
-        "basic_driving_style": "style",
-        "env_ambrawt": "anchor_ambtraw",
-        "post_win_open_perct_driver": "window_driver",
-        "post_win_open_perct_pass": "window_passenger",
-        "post_win_open_perct_rearleft": "window_rear_left",
-        "post_win_open_perct_rearright": "window_rear_right",
-        "basic_swrt": "anchor_soft_version",
-        "prev_fcw_status": "fcw_status",
-        "prev_aeb_status": "aeb_status",
-        **{f"figure_{n}_{e}": f"{n}_{e}" for n in ("noa", "acc", "lcc", "aeb") for e in ("start", "end")},
-        **{k: f"_r_{k}" for k in computed},
-    }
+    renamed = FINDING_OF | {"vid": "anchor_vid"} | {k: f"_r_{k}" for k in computed}
     literals = {"impctevntsts": "1", "basic_ecall_status": str(ECALL_UNKNOWN)}
     exprs = []
     for field in REPORT_SCHEMA.fields:

@@ -65,3 +65,15 @@ def unreported_requests(requests: DataFrame, frames: DataFrame, reports: DataFra
     stored = reports.select(*KEY, "reportid").distinct()
     pending = with_data.join(stored, on=[*KEY, "reportid"], how="left_anti")
     return pending.groupBy(*KEY, "reportid").agg(F.max("received_at").alias("last_received"))
+
+
+def request_outcomes(requests: DataFrame, impacts: DataFrame, reports: DataFrame) -> DataFrame:
+    """What each requested report needs: nothing ("stored"), a report ("reported", with its ``t0``) or data ("no_data")."""
+    reqs = requests.select(*KEY, report_id(F.col("warning_id"), F.col("env")).alias("reportid"), F.struct("env", "warning_id").alias("r"))
+    wanted = reqs.groupBy(*KEY, "reportid").agg(F.min("r").alias("r"))
+    stored = reports.select(*KEY, "reportid").distinct().withColumn("_stored", F.lit(True))
+    found = wanted.join(stored, on=[*KEY, "reportid"], how="left").join(impacts.select(*KEY, F.col("t0").alias("_t0")), on=KEY, how="left")
+    outcome = F.when(F.col("_stored"), "stored").when(F.col("_t0").isNotNull(), "reported").otherwise("no_data")
+    return found.withColumn("outcome", outcome).select(
+        *KEY, "reportid", "r.env", "r.warning_id", "outcome", F.when(F.col("outcome") == "reported", F.col("_t0")).alias("t0")
+    )

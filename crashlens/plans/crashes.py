@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
+from crashlens.functions.series import is_numeric
 from crashlens.functions.text import iso_time_utc8
 from crashlens.operators import episodes, faults, fleet, motion, safety
+from crashlens.operators.publish import write_snapshot
 from crashlens.operators.report import failed_check_lists
-from crashlens.schema import KEY
+from crashlens.schema import KEY, SIGNAL_TYPES
 from crashlens.sources.tables import read_frames, read_table
+from crashlens.sources.text_lists import SHOWN_SIGNALS, signal_names
 
 
 def _merged(spark: SparkSession, tables_dir: str, cfg: CrashConfig) -> DataFrame:
@@ -59,39 +62,52 @@ def crash_time_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- diagnostics
 
-def _diagnostic(op):
+def _diagnostic(op, *ranges: str, text: bool = False):
+    """A job for one diagnostic, merging only the configured ``ranges`` and signals that it reads."""
+
     def job(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-        return op(_merged(spark, tables_dir, cfg), cfg)
+        spans = tuple(getattr(cfg, name) for name in ranges)
+        return op(episodes.merged_episodes(read_frames(spark, tables_dir), cfg, ranges=spans, text=text), cfg)
 
     job.__name__ = op.__name__
     job.__doc__ = op.__doc__
     return job
 
 
-vehicle_facts = _diagnostic(motion.vehicle_facts)
-pre_crash_extremes = _diagnostic(motion.pre_crash_extremes)
-pre_crash_snapshot = _diagnostic(motion.pre_crash_snapshot)
-pedal_behaviour = _diagnostic(motion.pedal_behaviour)
-motion_status = _diagnostic(motion.motion_status)
-seat_belt_status = _diagnostic(motion.seat_belt_status)
-driving_style = _diagnostic(motion.driving_style)
+vehicle_facts = _diagnostic(motion.vehicle_facts, "snapshot", text=True)
+pre_crash_extremes = _diagnostic(motion.pre_crash_extremes, "pre_window")
+pre_crash_snapshot = _diagnostic(motion.pre_crash_snapshot, "snapshot")
+pedal_behaviour = _diagnostic(motion.pedal_behaviour, "snapshot")
+motion_status = _diagnostic(motion.motion_status, "snapshot")
+seat_belt_status = _diagnostic(motion.seat_belt_status, "snapshot")
+driving_style = _diagnostic(motion.driving_style, "style")
 peak_acceleration = _diagnostic(motion.peak_acceleration)
 impact_direction = _diagnostic(motion.impact_direction)
-driver_assist_activity = _diagnostic(motion.driver_assist_activity)
-window_drop_check = _diagnostic(safety.window_drop_check)
-hazard_light_check = _diagnostic(safety.hazard_light_check)
-high_voltage_check = _diagnostic(safety.high_voltage_check)
-insulation_check = _diagnostic(safety.insulation_check)
-values_around_impact = _diagnostic(safety.values_around_impact)
-motor_discharge_check = _diagnostic(safety.motor_discharge_check)
-door_status = _diagnostic(safety.door_status)
-door_status_groups = _diagnostic(safety.door_status_groups)
-driver_exit = _diagnostic(safety.driver_exit)
-tire_health = _diagnostic(safety.tire_health)
-impact_severity_quantiles = _diagnostic(fleet.impact_severity_quantiles)
-impact_direction_distribution = _diagnostic(fleet.impact_direction_distribution)
-safety_check_failure_rates = _diagnostic(fleet.safety_check_failure_rates)
-dtc_union = _diagnostic(faults.dtc_union)
+driver_assist_activity = _diagnostic(motion.driver_assist_activity, "snapshot", "assist_flags")
+window_drop_check = _diagnostic(safety.window_drop_check, "post_window")
+hazard_light_check = _diagnostic(safety.hazard_light_check, "around")
+high_voltage_check = _diagnostic(safety.high_voltage_check, "post_window")
+insulation_check = _diagnostic(safety.insulation_check, "around")
+values_around_impact = _diagnostic(safety.values_around_impact, "around")
+motor_discharge_check = _diagnostic(safety.motor_discharge_check, "around")
+door_status = _diagnostic(safety.door_status, "doors")
+door_status_groups = _diagnostic(safety.door_status_groups, "doors")
+driver_exit = _diagnostic(safety.driver_exit, "doors")
+tire_health = _diagnostic(safety.tire_health, "pre_window", "post_window")
+impact_severity_quantiles = _diagnostic(fleet.impact_severity_quantiles, text=True)
+impact_direction_distribution = _diagnostic(fleet.impact_direction_distribution, text=True)
+signal_coverage = _diagnostic(fleet.signal_coverage, text=True)
+assist_involvement = _diagnostic(fleet.assist_involvement, "snapshot", "assist_flags", text=True)
+safety_check_failure_rates = _diagnostic(fleet.safety_check_failure_rates, "pre_window", "post_window", "around", text=True)
+dtc_union = _diagnostic(faults.dtc_union, "dtc_pre", "dtc_post", "pre_window", "post_window", text=True)
+
+
+def report_chart_series(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Data of the reports' signal charts: every valid sample of the shown signals, written as the chart table."""
+    numeric = [n for n in SIGNAL_TYPES if is_numeric(n)]
+    shown = signal_names(read_table(spark, tables_dir, "recipient_lines"), SHOWN_SIGNALS, numeric)
+    merged = episodes.merged_episodes(read_frames(spark, tables_dir), cfg, text=False)
+    return write_snapshot(fleet.chart_series(merged, shown, cfg), "report_charts")
 
 
 # --------------------------------------------------------------- fault codes

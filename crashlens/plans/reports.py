@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
-from crashlens.operators import episodes, publish, requests
 from crashlens.functions.text import location_city as city_of_location
-from crashlens.operators.report import crash_findings, narrative_column, report_rows
+from crashlens.operators import episodes, publish, requests
+from crashlens.operators.plan_utils import materialize
+from crashlens.operators.report import crash_findings, narrative_column, outdated_reports, report_rows
 from crashlens.schema import KEY, REPORT_KEY, REPORT_SCHEMA
-from crashlens.sources.tables import read_frames, read_table
-from crashlens.sources.text_lists import text_lists
+from crashlens.sources.tables import read_frames, read_outbox, read_table
+from crashlens.sources.text_lists import SHOWN_SIGNALS, text_lists
 
 PRODUCTION = 2
 
@@ -23,7 +26,6 @@ CRASH_CATEGORY = {
     "db_source": "signal_frames",
 }
 IMPACT_CATEGORY = dict(CRASH_CATEGORY, business_type=5, db_result="impact_reports")
-SIGNAL_LIST_NAME = "signals_shown"
 
 
 # ------------------------------------------------------------------ helpers
@@ -36,14 +38,14 @@ def category_calls(lists: DataFrame, registrations: list[dict]) -> DataFrame:
     """Registration calls as rows, each carrying the current shown-signal list (joined on its name)."""
     spark = lists.sparkSession
     rows = [
-        (i + 1, r["business_type"], r["description"], r["level"], r["db_source"], r["db_result"], SIGNAL_LIST_NAME)
+        (i + 1, r["business_type"], r["description"], r["level"], r["db_source"], r["db_result"], SHOWN_SIGNALS)
         for i, r in enumerate(registrations)
     ]
     calls = spark.createDataFrame(
         rows, "call_no int, business_type int, description string, level string, db_source string, db_result string, list_name string"
     )
     # At most one row: the lists table has one row per list name.
-    signals = F.broadcast(lists.where(F.col("list_name") == SIGNAL_LIST_NAME).select("list_name", F.col("value").alias("signal_list")))
+    signals = F.broadcast(lists.where(F.col("list_name") == SHOWN_SIGNALS).select("list_name", F.col("value").alias("signal_list")))
     return calls.join(signals, on="list_name", how="left").drop("list_name")
 
 
@@ -53,25 +55,28 @@ def _register(spark: SparkSession, tables_dir: str, registrations: list[dict]) -
     return publish.register_categories(stored, calls)
 
 
-def _findings(spark: SparkSession, tables_dir: str, cfg: CrashConfig, frames: DataFrame | None = None):
+def _findings(
+    spark: SparkSession, tables_dir: str, cfg: CrashConfig, frames: DataFrame | None = None, anchors: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     frames = frames if frames is not None else read_frames(spark, tables_dir)
-    anchors = episodes.crash_anchors(frames)
+    anchors = anchors if anchors is not None else episodes.crash_anchors(frames)
     merged = episodes.merged_episodes(frames, cfg, anchors)
     findings = crash_findings(merged, read_table(spark, tables_dir, "dtc_mapping"), cfg)
     return findings, anchors
 
 
-def _build(
+def analyse_crashes(
     spark: SparkSession,
     tables_dir: str,
     env: Column | int = PRODUCTION,
     cfg: CrashConfig = DEFAULT_CONFIG,
     frames: DataFrame | None = None,
     envs: DataFrame | None = None,
+    anchors: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    findings, anchors = _findings(spark, tables_dir, cfg, frames)
+    findings, anchors = _findings(spark, tables_dir, cfg, frames, anchors)
     if envs is not None:
-        findings = findings.join(envs.select(*KEY, "env").distinct(), on=KEY, how="inner")
+        findings = findings.join(envs.distinct(), on=KEY, how="inner")
         env_col = F.col("env")
     else:
         env_col = F.lit(env) if isinstance(env, int) else env
@@ -96,18 +101,38 @@ def build_reports(
     used for all.  Also registers the report category and returns the
     category table after registration.
     """
-    rows, categories, _ = _build(spark, tables_dir, env, cfg, frames, envs)
+    rows, categories, _ = analyse_crashes(spark, tables_dir, env, cfg, frames, envs)
     return rows, categories
 
 
-def store_reports(spark: SparkSession, tables_dir: str, rows: DataFrame, now: Column | None = None) -> DataFrame:
-    """Upsert report rows into the stored report table (one new snapshot) and return that table."""
-    stored = read_table(spark, tables_dir, "crash_reports")
+def store_reports(
+    spark: SparkSession, tables_dir: str, rows: DataFrame, before_release: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Upsert report rows, and copies of the non-production ones, into the stored report table; return that table."""
+    stored = publish.conform_reports(read_table(spark, tables_dir, "crash_reports"))
     # Weather is added by its own job; a new report must not wipe it.
     kept = {*REPORT_KEY, "id", "create_time", "update_time", *WEATHER_COLUMNS}
     supplied = [c for c in REPORT_SCHEMA.names if c not in kept]
-    table = publish.upsert_reports(stored, rows, supplied, now)
-    return publish.write_snapshot(table, "crash_reports", partition_by=["crash_date"])
+    table = publish.upsert_reports(stored, publish.with_copies(rows, stored), supplied)
+    return publish.write_snapshot(table, "crash_reports", ["crash_date"], before_release)
+
+
+def store_and_notify(spark: SparkSession, tables_dir: str, rows: DataFrame, categories: DataFrame, alerts: DataFrame) -> None:
+    """Store new reports with their category; write a message for each and the alerts that are new.
+
+    Later jobs see the reports only once the messages are written, so a failed
+    run is repeated in full and no report goes without its message.
+    """
+
+    def notify(stored: DataFrame) -> None:
+        # The stored rows carry the ids that messages refer to.
+        new = stored.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_semi")
+        publish.write_snapshot(publish.notification_messages(new), "notification_outbox")
+        sent = read_outbox(spark, "alert_outbox")
+        publish.write_snapshot(alerts if sent is None else alerts.join(sent, on=KEY, how="left_anti"), "alert_outbox")
+
+    publish.write_snapshot(categories, "report_categories")
+    store_reports(spark, tables_dir, rows, notify)
 
 
 # ------------------------------------------------------------ whole reports
@@ -119,16 +144,11 @@ def crash_report(spark: SparkSession, tables_dir: str, env: int = PRODUCTION, cf
     notification outbox (one message per new report) and the missing-data
     alert outbox for requests without telemetry.  Returns the new report rows.
     """
-    rows, categories, anchors = _build(spark, tables_dir, env, cfg)
+    rows, categories, anchors = analyse_crashes(spark, tables_dir, env, cfg)
     rows = publish.write_snapshot(rows, "crash_report_rows", partition_by=["crash_date"])
-    publish.write_snapshot(categories, "report_categories")
-    stored = store_reports(spark, tables_dir, rows)
-    # The stored rows carry the ids that messages refer to.
-    new = stored.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_semi")
-    publish.write_snapshot(publish.notification_messages(new), "notification_outbox")
     # The first-impact table already lists every vehicle-day with an impact.
     alerts = requests.missing_data_alerts(read_table(spark, tables_dir, "crash_requests"), impacts=anchors)
-    publish.write_snapshot(alerts, "alert_outbox")
+    store_and_notify(spark, tables_dir, rows, categories, alerts)
     return rows
 
 
@@ -136,18 +156,44 @@ def crash_backfill(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFA
     """Reports for every requested past crash in one run (one row per crash and requested environment).
 
     The telemetry is first narrowed to the requested vehicle-days with a
-    semi join, so only those crashes are analysed.
+    semi join, so only those crashes are analysed.  Reports are stored and
+    announced as by ``crash_report``.
     """
     reqs = requests.distinct_requests(read_table(spark, tables_dir, "crash_requests"))
-    wanted = reqs.select(*KEY, "env").distinct()
-    frames = read_frames(spark, tables_dir)
-    frames = frames.join(wanted.select(*KEY), on=KEY, how="left_semi")
-    rows, _ = build_reports(spark, tables_dir, cfg=cfg, frames=frames, envs=wanted)
+    frames = read_frames(spark, tables_dir).join(reqs.select(*KEY), on=KEY, how="left_semi")
+    rows, categories, anchors = analyse_crashes(spark, tables_dir, cfg=cfg, frames=frames, envs=reqs.select(*KEY, "env"))
     rows = publish.write_snapshot(rows, "backfill_report_rows", partition_by=["crash_date"])
-    store_reports(spark, tables_dir, rows)
+    store_and_notify(spark, tables_dir, rows, categories, requests.missing_data_alerts(reqs, impacts=anchors))
     return rows
 
 
+def request_catch_up(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Answer every request that has no stored report yet, and tell what became of each one.
+
+    ``outcome`` is "stored" (answered before), "reported" (answered now, with the
+    impact time) or "no_data" (alerted).  Only outstanding crashes are analysed.
+    With ``crashlens.output.dir`` set, the next run finds what this one stored.
+    """
+    reqs = read_table(spark, tables_dir, "crash_requests")
+    frames = read_frames(spark, tables_dir)
+    anchors = episodes.crash_anchors(frames.join(reqs.select(*KEY), on=KEY, how="left_semi"))
+    outcomes = materialize(requests.request_outcomes(reqs, anchors, read_table(spark, tables_dir, "crash_reports")), "request_outcomes")
+    pending = outcomes.where("outcome = 'reported'").select(*KEY, "env", F.col("warning_id").alias("requested_id"))
+    wanted = anchors.join(pending, on=KEY, how="left_semi")
+    rows, categories, _ = analyse_crashes(spark, tables_dir, cfg=cfg, frames=frames, envs=pending, anchors=wanted)
+    rows = publish.write_snapshot(rows, "catch_up_report_rows", partition_by=["crash_date"])
+    alerts = requests.missing_data_alerts(outcomes.where("outcome = 'no_data'"), impacts=anchors)
+    store_and_notify(spark, tables_dir, rows, categories, alerts)
+    return outcomes.select(*KEY, "reportid", "outcome", "t0")
+
+
+def stored_report_audit(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which stored reports today's telemetry no longer confirms, and in which measurements."""
+    stored = read_table(spark, tables_dir, "crash_reports")
+    frames = read_frames(spark, tables_dir).join(stored.select(*KEY), on=KEY, how="left_semi")
+    return outdated_reports(stored, episodes.merged_episodes(frames, cfg), cfg)
+
+
 # ----------------------------------------------------------------- sections
 
 BASIC_COLUMNS = [
@@ -231,7 +277,12 @@ def report_environment(spark: SparkSession, tables_dir: str, cfg: CrashConfig =
 def report_narrative(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """One-paragraph narrative per crash."""
     findings, _ = _findings(spark, tables_dir, cfg)
-    return findings.select(*KEY, "t0", narrative_column(cfg).alias("post_summary"))
+    return findings.select(*KEY, "t0", narrative_column().alias("post_summary"))
+
+
+def narrative_text(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each crash with its narrative alone."""
+    return report_narrative(spark, tables_dir, cfg).select(*KEY, F.col("post_summary").alias("narrative"))
 
 
 # ------------------------------------------------------- requests & outboxes

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,7 +64,12 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def output_dir(spark: SparkSession) -> str | None:
+    """The folder where jobs keep stored tables from run to run, if ``crashlens.output.dir`` names one."""
+    return spark.conf.get("crashlens.output.dir", None)
+
+
 def new_output_dir(spark: SparkSession, table: str) -> str:
-    """A fresh, never-used folder for one written snapshot of ``table``."""
-    base = spark.conf.get("crashlens.output.dir", None) or os.path.join(shared_dir(spark), "tables")
-    return os.path.join(base, table, f"snapshot-{uuid.uuid4().hex}")
+    """A fresh, never-used folder for one written snapshot of ``table``; later ones sort after earlier ones."""
+    base = output_dir(spark) or os.path.join(shared_dir(spark), "tables")
+    return os.path.join(base, table, f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.schema import FRAME_SCHEMA
+from crashlens.schema import FRAME_SCHEMA, REPORT_SCHEMA
+from crashlens.session import output_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -22,9 +23,49 @@ def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return single
 
 
+RELEASED = "_RELEASED"
+# Layouts of tables stored by partition, which leave no file to read the columns from while they are empty.
+SNAPSHOT_SCHEMAS = {"crash_reports": REPORT_SCHEMA}
+
+
+def release_snapshot(spark: SparkSession, path: str) -> None:
+    """Let later jobs read the snapshot at ``path`` as its table's current state."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, RELEASED)
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what a folder holds, last name first; nothing if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted((f"{path}/{f.getPath().getName()}" for f in files), reverse=True)
+
+
+def current_snapshot(spark: SparkSession, name: str) -> str | None:
+    """The newest released snapshot of a table that jobs store under ``crashlens.output.dir``."""
+    base = output_dir(spark)
+    snapshots = list_folder(spark, f"{base}/{name}") if base else []
+    return next((s for s in snapshots if path_exists(spark, f"{s}/{RELEASED}")), None)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(spark, base_dir, name))
+    """Read one table: what earlier jobs stored under ``crashlens.output.dir``, else the one in ``base_dir``.
+
+    Catalyst prunes columns and pushes filters into the scan.
+    """
+    stored = current_snapshot(spark, name)
+    if stored is None:
+        return spark.read.parquet(table_path(spark, base_dir, name))
+    schema = SNAPSHOT_SCHEMAS.get(name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(stored)
+
+
+def read_outbox(spark: SparkSession, name: str) -> DataFrame | None:
+    """All messages that earlier jobs wrote to an outbox under ``crashlens.output.dir``."""
+    base = output_dir(spark)
+    return spark.read.parquet(f"{base}/{name}/*") if base and path_exists(spark, f"{base}/{name}") else None
 
 
 def conform_frames(df: DataFrame) -> DataFrame:

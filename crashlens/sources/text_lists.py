@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+SHOWN_SIGNALS = "signals_shown"
+
 
 def clean_line(line) -> F.Column:
     """A list item: the line without leading or trailing single quotes; NULL counts as blank."""
@@ -20,6 +22,13 @@ def text_lists(lines: DataFrame) -> DataFrame:
     return lines.groupBy("list_name").agg(F.array_join(F.transform(items, lambda x: x["item"]), ",").alias("value"))
 
 
+def signal_names(lines: DataFrame, list_name: str, known: list[str]) -> list[str]:
+    """The ``known`` signals that a list names, whatever their case and surrounding quotes or white space."""
+    name = F.lower(F.regexp_replace(clean_line(F.col("line")), r"(?U)^\s+|\s+$", ""))
+    rows = lines.where(F.col("list_name") == list_name).select(name.alias("name")).where(F.col("name").isin(known)).distinct()
+    return sorted(r["name"] for r in rows.collect())  # at most one row per known signal
+
+
 def read_text_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Text-list files as ``list_name, line_id, line_no, line`` rows, whole lines in file order.
 

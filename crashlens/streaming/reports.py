@@ -2,10 +2,10 @@
 
 Each micro-batch of requests is answered with one batch job: the telemetry
 is narrowed to the requested vehicle-days, reports are built, and the rows,
-their notifications and any missing-data alerts are appended under the
-batch id.  The report view keeps the newest row per report key, so a batch
-replayed after a restart (same requests, same rows) changes nothing, and a
-request repeated days later refreshes its report.
+their notifications and any missing-data alerts are written under the batch
+id, each only once: a batch replayed after a failure goes on where it
+stopped.  The report view keeps the newest row per report key, so a request
+repeated days later refreshes its report.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.operators import publish, requests
-from crashlens.plans.reports import build_reports
+from crashlens.plans.reports import analyse_crashes, store_reports
 from crashlens.schema import KEY, REPORT_KEY
 from crashlens.session import shared_dir
-from crashlens.sources.tables import read_frames
+from crashlens.sources.tables import RELEASED, list_folder, path_exists, read_frames, release_snapshot
 
 REQUEST_SCHEMA = (
     "request_id long, vin string, crash_date int, env int, location string, trigger_ts long, "
@@ -33,23 +33,30 @@ def request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", "crash_requests*.parquet").parquet(tables_dir)
 
 
+def _write_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write one output of a batch, unless an earlier attempt at the batch completed it."""
+    spark = df.sparkSession
+    done = [p for p in list_folder(spark, folder) if path_exists(spark, f"{p}/{RELEASED}")]
+    path = done[0] if done else os.path.join(folder, f"attempt={uuid.uuid4().hex}")
+    if not done:
+        df.write.parquet(path)
+        release_snapshot(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _answer_batch(spark: SparkSession, tables_dir: str, out_root: str, cfg: CrashConfig):
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = requests.distinct_requests(batch)
-        wanted = reqs.select(*KEY, "env").distinct()
-        frames = read_frames(spark, tables_dir)
-        frames = frames.join(wanted.select(*KEY), on=KEY, how="left_semi")
-        rows, _ = build_reports(spark, tables_dir, cfg=cfg, frames=frames, envs=wanted)
-        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).withColumn("update_time", F.current_timestamp())
-        rows_path = os.path.join(out_root, "reports", attempt)
-        rows.write.parquet(rows_path)
-        written = spark.read.parquet(rows_path)
-        publish.notification_messages(written).withColumn("batch_id", F.lit(batch_id)).write.parquet(
-            os.path.join(out_root, "notifications", attempt)
-        )
-        alerts = requests.missing_data_alerts(reqs, read_frames(spark, tables_dir))
-        alerts.withColumn("batch_id", F.lit(batch_id)).write.parquet(os.path.join(out_root, "alerts", attempt))
+        frames = read_frames(spark, tables_dir).join(reqs.select(*KEY), on=KEY, how="left_semi")
+        rows, _, anchors = analyse_crashes(spark, tables_dir, cfg=cfg, frames=frames, envs=reqs.select(*KEY, "env"))
+        number = F.lit(batch_id).alias("batch_id")
+
+        def write(df: DataFrame, output: str) -> DataFrame:
+            return _write_once(df, os.path.join(out_root, output, f"batch_id={batch_id}"))
+
+        written = write(rows.withColumn("update_time", F.current_timestamp()).select("*", number), "reports")
+        write(publish.notification_messages(written).select("*", number), "notifications")
+        write(requests.missing_data_alerts(reqs, impacts=anchors).select("*", number), "alerts")
 
     return handle
 
@@ -75,7 +82,9 @@ def read_report_view(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def incremental_reports(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Answer every stored request through the stream and return the resulting report view."""
+    """Answer every stored request through the stream, then merge the reports into the stored table; return them."""
     root = os.path.join(shared_dir(spark), "streams", f"reports-{uuid.uuid4().hex}")
     run_report_stream(spark, tables_dir, os.path.join(root, "out"), os.path.join(root, "checkpoint"), cfg)
-    return read_report_view(spark, os.path.join(root, "out"))
+    view = read_report_view(spark, os.path.join(root, "out"))
+    store_reports(spark, tables_dir, view)
+    return view

@@ -24,7 +24,7 @@ def test_report_rows_layout_and_content(spark):
         assert r.reportid == r.warningid and r.card_title.startswith("Crash analysis report VIN-")
         assert isinstance(json.loads(r.prev_dtc_list), list) and isinstance(json.loads(r.post_dtc_list), list)
         assert r.post_impact_doa in (0, 45, 90, 135, 180, 225, 270, 315, 360)
-        assert r.post_summary.startswith(f"Vehicle {r.vin} crashed on ")
+        assert r.post_summary.startswith(f"Vehicle {r.vin} had a severe crash on {r.crash_date}; ")
 
 
 def test_fleet_run_equals_single_vehicle_runs(spark):
