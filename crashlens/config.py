@@ -69,7 +69,5 @@ class CrashConfig:
     hv_off_states: tuple[int, ...] = (0, 3)
     discharge_mark: str = "9"
 
-    # Broadcast a dimension only when it has at most this many rows.
-
 
 DEFAULT_CONFIG = CrashConfig()
