@@ -266,12 +266,9 @@ def report_post_crash(spark: SparkSession, tables_dir: str, cfg: CrashConfig = D
 
 def report_environment(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Environment section: outside temperature on the impact frame; weather left empty without a source."""
-    findings, _ = _findings(spark, tables_dir, cfg)
+    impact = episodes.merged_episodes(read_frames(spark, tables_dir), cfg, ranges=((0, 0),), text=False)
     none = F.lit(None).cast("string")
-    return findings.select(
-        *KEY, "t0", F.col("anchor_ambtraw").alias("env_ambrawt"),
-        none.alias("env_weather"), none.alias("env_wet"), none.alias("env_wind_speed"), none.alias("env_visibility"),
-    )
+    return impact.select(*KEY, "t0", F.col("ambtraw").alias("env_ambrawt"), *[none.alias(c) for c in WEATHER_COLUMNS])
 
 
 def report_narrative(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
