@@ -168,6 +168,23 @@ def test_edit_distance():
         assert fuzzy_lines.edit_distance(a, b) == row[-1]
 
 
+def test_lines_with_edited_words_are_found(spark):
+    # Made-up lines of 12 to 60 words, each repeated with up to a tenth of its words replaced, dropped or added.
+    pick = random.Random(5)
+    words = [f"{a}{b}{c}" for a in "bdfgklmn" for b in ("a", "o", "ei") for c in ("r", "st", "n", "lo", "")]
+    rows = []
+    for i in range(200):
+        line = pick.choices(words, k=pick.randint(12, 60))
+        edited = list(line)
+        for _ in range(pick.randint(1, max(1, len(line) // 10))):
+            at = pick.randrange(len(edited))
+            edited[at : at + pick.randint(0, 1)] = pick.choices(words, k=pick.randint(0, 1))
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(edited))]
+    got = {r.doc_id: r.removed_lines for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(200))
+    assert sum(got[1000 + i] for i in range(200)) >= 190
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(8)
     long = sentence(rng, 150)
