@@ -185,6 +185,21 @@ def test_lines_with_edited_words_are_found(spark):
     assert sum(got[1000 + i] for i in range(200)) >= 190
 
 
+def test_lines_at_the_least_similarity_are_found(spark):
+    # Made-up lines of 5 to 50 words, each repeated with a fifth of its words replaced.
+    pick = random.Random(6)
+    rows = []
+    for i in range(300):
+        line = [f"w{chr(97 + pick.randrange(26))}{chr(97 + pick.randrange(26))}{chr(97 + pick.randrange(26))}" for _ in range(pick.choice([5, 10, 15, 30, 50]))]
+        edited = list(line)
+        for at in pick.sample(range(len(line)), len(line) // 5):
+            edited[at] = f"new{chr(97 + pick.randrange(26))}{chr(97 + pick.randrange(26))}"
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(edited))]
+    got = {r.doc_id: r.removed_lines for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(300))
+    assert sum(got[1000 + i] for i in range(300)) >= 280
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(8)
     long = sentence(rng, 150)
