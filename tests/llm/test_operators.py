@@ -200,6 +200,14 @@ def test_lines_at_the_least_similarity_are_found(spark):
     assert sum(got[1000 + i] for i in range(300)) >= 280
 
 
+def test_equal_lines_of_few_words_stay_once(spark):
+    # Made-up lines; the first has no spaces.
+    lines = ["本网站的所有内容均受版权保护未经许可不得转载", "All rights reserved.", "Total: 1,234,567", "a b"]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, f"\n{lines[1].upper()}\nTotal: 1,234,568\nTotal: -1,234,567")]
+    got = {r.doc_id: r.text for r in fuzzy_lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "a b", 3: "\nTotal: 1,234,568\nTotal: -1,234,567"}
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(8)
     long = sentence(rng, 150)
