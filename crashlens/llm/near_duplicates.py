@@ -147,17 +147,8 @@ def similar_sets(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
-
-    Documents are linked when their sets of five-word shingles overlap by
-    ``percent`` or more; a shorter text is one shingle.  ``component_id`` is the
-    smallest ``doc_id`` that links reach.  Texts that are NULL, empty or blank are
-    linked with nothing.  Rows with equal texts always share a component, also
-    when ids are NULL or repeat; a NULL id is never a ``component_id`` beside
-    others.  ``kept`` marks the rows that carry the component's id.
-    """
-    scratch = Scratch(docs.sparkSession, "near-duplicates")
+def linked_documents(docs: DataFrame, scratch: Scratch, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component`` (NULL for blank texts) and its smallest ``component_id`` of every row."""
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"), F.col("text").cast("string").alias("text")
     )
@@ -178,14 +169,41 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, miss: float =
     groups = connected_components(compare_blocks(read, lambda table: similar_sets(table, percent), "node"), scratch)
 
     lowest = sets.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = lowest.join(lowest.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("node", "component_id")
-    return signed.select("doc_id", "text_key", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    named = lowest.join(lowest.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("node", "component", "component_id")
+    return signed.select("doc_id", "text_key", "n_shingles", "node").join(named, "node", "left").drop("node")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
+
+    Documents are linked when their sets of five-word shingles overlap by
+    ``percent`` or more; a shorter text is one shingle.  ``component_id`` is the
+    smallest ``doc_id`` that links reach.  Texts that are NULL, empty or blank are
+    linked with nothing.  Rows with equal texts always share a component, also
+    when ids are NULL or repeat; a NULL id is never a ``component_id`` beside
+    others.  ``kept`` marks the rows that carry the component's id.
+    """
+    linked = linked_documents(docs, Scratch(docs.sparkSession, "near-duplicates"), percent, miss)
+    return linked.select(
+        "doc_id", "text_key", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, without near duplicates of others; equal rows are kept once."""
-    kept = near_duplicate_groups(docs, percent).where("kept").select("doc_id", "text_key").distinct().alias("k")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64("d.doc_id", "d.text") == F.col("k.text_key"))
-    return docs.alias("d").join(kept, same, "left_semi")
+    """The documents, with all their columns, without near duplicates of others.
+
+    Of each group the row with the smallest id stays, one without an id only if
+    none has any.  Rows that are equal in id and text are kept once, blank ones too.
+    """
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
+    key = ["doc_id", "text_key"]
+    rows = linked_documents(docs, scratch, percent).groupBy(*key).agg(F.count("*").alias("times"), F.first("component").alias("component"))
+    alone = F.when(F.col("component").isNull(), F.struct(*key))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), *key, "times")).alias("first")
+    kept = scratch.write(rows.groupBy("component", alone.alias("alone")).agg(first).select("first.*"), "kept")
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64("d.doc_id", "d.text") == F.col("k.text_key"))
+        return docs.alias("d").join(rows.alias("k"), same, "left_semi")
+
+    return chosen(kept.where("times = 1")).unionByName(chosen(kept.where("times > 1")).dropDuplicates(["doc_id", "text"]))

@@ -74,6 +74,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     same(got, [(i, len(s), low) for (i, _), s, low in zip(texts, sets, lowest)])
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(9)
+    same, near, ids = (sentence(rng, 80) for _ in range(3))
+    rows = [(1, same), (1, same), (2, same), (None, near), (None, near + " more"), (None, near), (4, ids), (4, ids + " more"), (5, None), (6, ""), (6, "")]
+    got = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(r.doc_id for r in got) == {1: 1, None: 1, 4: 1, 5: 1, 6: 1}
+
+
 def test_contamination_matches_window_search(spark, docs, texts):
     items = [(1, " ".join(texts[0][1].split()[10:40])), (2, "ONE"), (3, None), (4, ""), (None, texts[8][1][:300])]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
