@@ -77,14 +77,15 @@ def toxic_probability(ids: np.ndarray, cuts: np.ndarray, weights: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, keyed: bool = False) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text, learned from ``labels`` (``doc_id``, ``toxic``).
 
     Learns from at most ``POSITIVES`` confirmed toxic documents and ``UNLABELLED``
     others, none of them held out.  The share of toxic text is that among the
     labelled rows.  NULL texts score like empty ones; repeated rows each get a
     row; labels without an id or value are void.  Without any toxic example,
-    every text gets the smoothed share as its score.
+    every text gets the smoothed share as its score.  ``keyed`` adds ``text_key``,
+    the hash of id and text.
     """
     labels = labels.select("doc_id", "toxic").dropna().where(~held_out(F.col("doc_id")))
     found, toxic = labels.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
@@ -97,4 +98,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         weights = train(positive, unlabelled, prior)
     else:
         weights = np.append(np.zeros(BUCKETS), np.log(prior / (1 - prior)))
-    return score_texts(docs, text_features, weights, toxic_probability)
+    return score_texts(docs, text_features, weights, toxic_probability, keyed)

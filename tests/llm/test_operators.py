@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crashlens.llm import bpe, credentials, fuzzy_lines, near_duplicates, reply_trees, url_rules
 from crashlens.llm.decontamination import find_contamination
 from crashlens.llm.exact_duplicates import exact_duplicates
@@ -237,6 +238,16 @@ def test_classifiers_on_held_out_documents(spark, column, learn):
     assert len(scores) == 1202 and np.mean(right) > 0.97 and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_toxic_rows_go_by_their_own_text(spark, tmp_path):
+    # Made-up texts; "vilewords" stands for toxic language.
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, 40) + " vilewords" * 3 * (i % 4 == 0)) for i in range(1200)]
+    docs = spark.createDataFrame([*rows, (None, rows[0][1]), (None, rows[1][1]), (0, rows[1][1])], "doc_id long, text string")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null or doc_id = 0").collect()
+    same([(r.doc_id, r.text) for r in left], [(None, rows[1][1]), (0, rows[1][1])])
+
+
 @pytest.mark.parametrize("run", [exact_duplicates, near_duplicates.near_duplicate_groups, fuzzy_lines.deduplicate_lines, credentials.scan_secrets])
 def test_empty_tables_give_no_rows(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).count() == 0
