@@ -238,6 +238,12 @@ def test_classifiers_on_held_out_documents(spark, column, learn):
     assert len(scores) == 1202 and np.mean(right) > 0.97 and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_documents_left_with_line_ends_only_go(spark):
+    text = "the first of two equal paragraphs\n\n\nthe second one follows blank lines"
+    docs = spark.createDataFrame([(1, text, 0), (2, text, 0), (3, "\n", 0)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == {1, 3}
+
+
 def test_toxic_rows_go_by_their_own_text(spark, tmp_path):
     # Made-up texts; "vilewords" stands for toxic language.
     rng = random.Random(7)
