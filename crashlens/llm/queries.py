@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, quality, toxicity, url_rules
+from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, quality, quality_rules, toxicity, url_rules
 from crashlens.llm.fuzzy_lines import deduplicate_lines
 from crashlens.llm.labelled_text import held_out
 from crashlens.llm.near_duplicates import near_duplicate_groups
@@ -69,6 +69,14 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures that describe a text's wording, and the quality rules' verdict, for every document."""
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = quality_rules.apply_rules(read(spark, tables_dir, "documents"), measures)
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score and decision for every document."""
     return decided(toxicity.toxicity_scores(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")), 0.5)
