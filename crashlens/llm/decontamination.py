@@ -99,11 +99,11 @@ def suspicious_windows(words: Column, span: int, gram: int, short: list[int], kn
             starts = lambda marks: F.transform(seeds(marks), lambda i: F.sequence(F.greatest(F.lit(1), i - (span - gram)), F.least(i, F.size(words) - (span - 1))))
             return bind(hits, lambda marks: F.when(F.size(marks) > 0, F.array_distinct(F.flatten(starts(marks)))).otherwise(F.array().cast("array<int>")))
 
-        found = [bind(bind(gram_hashes(hashes, gram), around), lambda starts: windows_at(words, starts, span))]
-        for size in short:
-            whole = bind(gram_hashes(hashes, size), lambda grams: F.filter(F.transform(grams, lambda mark, i: F.when(may_be_known(mark, known), i + 1)), F.isnotnull))
-            found.append(bind(whole, lambda starts, size=size: windows_at(words, starts, size)))
-        return F.concat(*found)
+        def whole(size: int) -> Column:
+            places = F.transform(gram_hashes(hashes, size), lambda mark, i: F.when(may_be_known(mark, known), i + 1))
+            return bind(F.filter(places, F.isnotnull), lambda starts: windows_at(words, starts, size))
+
+        return F.concat(bind(bind(gram_hashes(hashes, gram), around), lambda starts: windows_at(words, starts, span)), *map(whole, short))
 
     return bind(hashed(words), near)
 
