@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from crashlens.scratch import Scratch
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN_WORDS = 10  # shortest shared run that counts
 GRAM_WORDS = 5
 MOST_SLOTS = 1 << 20  # bytes of the filter that every task gets
@@ -26,7 +26,7 @@ MOST_BROADCAST = 1 << 20  # runs of words, 24 bytes each
 def words_of(text: Column) -> Column:
     """Lower-cased (A-Z) words: runs of digits, letters and all characters outside ASCII; NULL has none."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(f"({WORD})"), F.lit(1)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lowered, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def bind(value: Column, use) -> Column:
