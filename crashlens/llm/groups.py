@@ -13,11 +13,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crashlens.scratch import Scratch
 
 CHUNK_ROWS = 512
+HOT_KEYS = 1000  # at most; any other key holds a smaller share of the rows than they do
+HUBS = 1000
 
 
 def in_blocks(rows: DataFrame, key: str, spread: Column, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -25,14 +27,22 @@ def in_blocks(rows: DataFrame, key: str, spread: Column, chunk_rows: int = CHUNK
 
     A key with up to ``chunk_rows`` rows is one block.  A larger one is cut into n
     chunks by ``spread``, and each of its rows goes to the n blocks that pair its
-    chunk with every chunk.  Any two rows of a key meet in a block.
+    chunk with every chunk.  Any two rows of a key meet in a block.  Rows are sent
+    to their key once, to be counted there; those of the most frequent keys are
+    counted where they are, so that none of these gathers in one task.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("rows_of_key")).where("rows_of_key > 1")
+    coded = rows.withColumn("key_hash", F.xxhash64(key)).drop(key)
+    most = coded.select(F.expr(f"approx_top_k(key_hash, {HOT_KEYS}, {10 * HOT_KEYS})").alias("top")).first().top
+    hot = [found.item for found in most or [] if found["count"] > chunk_rows]
+    counted = coded.where(~F.col("key_hash").isin(hot)).withColumn("rows_of_key", F.count("*").over(Window.partitionBy("key_hash")))
+    if hot:
+        frequent = coded.where(F.col("key_hash").isin(hot))
+        counted = counted.unionByName(frequent.join(F.broadcast(frequent.groupBy("key_hash").agg(F.count("*").alias("rows_of_key"))), "key_hash"))
     chunks = F.ceil(F.col("rows_of_key") / chunk_rows).cast("int")
     chunk = F.pmod(F.xxhash64(spread, F.lit(7)), chunks).cast("int")
-    blocks = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.xxhash64(key, F.least(i, "chunk"), F.greatest(i, "chunk")))
-    placed = rows.join(sizes, key).withColumns({"chunks": chunks, "chunk": chunk})
-    return placed.withColumn("block", F.explode(F.when(F.col("chunks") == 1, F.array(F.xxhash64(key))).otherwise(blocks))).drop(key, "chunks", "rows_of_key")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda i: F.xxhash64("key_hash", F.least(i, "chunk"), F.greatest(i, "chunk")))
+    placed = counted.where("rows_of_key > 1").withColumns({"chunks": chunks, "chunk": chunk})
+    return placed.withColumn("block", F.explode(F.when(F.col("chunks") == 1, F.array("key_hash")).otherwise(blocks))).drop("key_hash", "chunks", "rows_of_key")
 
 
 def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -97,25 +107,37 @@ def run_pairs(block: np.ndarray, chunk: np.ndarray) -> Iterator[tuple[np.ndarray
         step += 1
 
 
+def with_lowest(edges: DataFrame, count: int) -> DataFrame:
+    """Edges with ``low``, the smallest of ``u`` and its ``v``.
+
+    Nodes with over 1 / ``HUBS`` of all edges are looked up by broadcast, so that
+    their edges stay where they are; there are fewer than ``HUBS`` of them.
+    """
+    lowest = edges.groupBy("u").agg(F.least("u", F.min("v")).alias("low"), F.count("*").alias("degree"))
+    hub = F.col("degree") > count / HUBS
+    hubs, others = F.broadcast(lowest.where(hub).drop("degree")), lowest.where(~hub).drop("degree")
+    return edges.join(hubs, "u").unionByName(edges.join(hubs.select("u"), "u", "left_anti").join(others, "u"))
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in ``links`` (``a``, ``b``).
 
     Each round points all neighbours of a node at the smallest of them, first the
     larger ones, then the smaller ones; a few rounds turn every component into a
-    star.  Minima are combined before the shuffle, so hubs are no hot keys.
+    star.
     """
     edges = scratch.write(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
+    count = edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = scratch.write(with_lowest(both, 2 * count).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "large")
         # `large` points downwards only; now join each node's targets to the smallest.
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(lowest, "u").select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
+        small = with_lowest(large, large.count()).select(F.explode(F.array(F.struct("u", F.col("low").alias("v")), F.struct(F.col("v").alias("u"), F.col("low").alias("v")))).alias("e"))
         new = scratch.write(small.select("e.*").where("u != v").distinct(), "links")
-        done = new.join(edges, ["u", "v"], "left_anti").isEmpty() and new.count() == edges.count()
-        scratch.drop(edges)
-        edges = new
+        found = new.count()
+        done = found == count and new.join(edges, ["u", "v"], "left_anti").isEmpty()
+        scratch.drop(edges, large)
+        edges, count = new, found
         if done:
             stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
