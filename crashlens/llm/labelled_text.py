@@ -47,21 +47,32 @@ def counted_features(docs: DataFrame, picked: DataFrame, features: Features) ->
     return [(y, read(i), read(n)) for y, i, n in zip(rows["label"].to_pylist(), rows["ids"].to_pylist(), rows["counts"].to_pylist())]
 
 
-def score_texts(docs: DataFrame, features: Features, weights: np.ndarray, combine: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], keyed: bool = False) -> DataFrame:
-    """``doc_id`` and ``score`` of every whole text; ``combine`` turns features, row cuts and weights into scores.
+Combine = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]  # features, row cuts, weights -> scores
 
-    ``keyed`` adds ``text_key``, the hash of id and text, which tells rows apart whose ids repeat or are NULL.
-    """
+
+def score_texts(docs: DataFrame, features: Features, weights: np.ndarray, combine: Combine) -> DataFrame:
+    """``doc_id`` and ``score`` of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    key = ["text_key"] if keyed else []
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [combine(*features(data, offsets), shared.value) for _, data, offsets in text_blocks(batch["text"])]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, ["doc_id", *key]), pa.array(np.concatenate([np.zeros(0), *scores]))], names=["doc_id", *key, "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate([np.zeros(0), *scores]))], names=["doc_id", "score"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(score, "doc_id long, score double")
+
+
+def texts_below(docs: DataFrame, features: Features, weights: np.ndarray, combine: Combine, limit: float) -> DataFrame:
+    """The rows, with all their columns, whose whole text scores below ``limit``; they are scored where they are read."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(weights), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [combine(*features(data, offsets), shared.value) for _, data, offsets in text_blocks(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.xxhash64("doc_id", "text").alias(k) for k in key), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(score, ", ".join(["doc_id long", *(f"{k} long" for k in key), "score double"]))
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def row_sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:

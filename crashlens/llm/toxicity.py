@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from crashlens.llm.labelled_text import counted_features, held_out, sample, score_texts
+from crashlens.llm.labelled_text import counted_features, held_out, sample, score_texts, texts_below
 from crashlens.llm.shingles import byte_sums, span_hashes, word_spans
 
 BUCKETS = 1 << 18
@@ -77,15 +77,13 @@ def toxic_probability(ids: np.ndarray, cuts: np.ndarray, weights: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, keyed: bool = False) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text, learned from ``labels`` (``doc_id``, ``toxic``).
+def learned_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Weights learned from ``labels`` (``doc_id``, ``toxic``) and unlabelled ``docs``.
 
     Learns from at most ``POSITIVES`` confirmed toxic documents and ``UNLABELLED``
     others, none of them held out.  The share of toxic text is that among the
-    labelled rows.  NULL texts score like empty ones; repeated rows each get a
-    row; labels without an id or value are void.  Without any toxic example,
-    every text gets the smoothed share as its score.  ``keyed`` adds ``text_key``,
-    the hash of id and text.
+    labelled rows; labels without an id or value are void.  Without any toxic
+    example, every text gets the smoothed share as its score.
     """
     labels = labels.select("doc_id", "toxic").dropna().where(~held_out(F.col("doc_id")))
     found, toxic = labels.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
@@ -95,7 +93,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, keyed: bool = False) ->
     learned = counted_features(docs, confirmed.unionByName(others), text_features)
     positive, unlabelled = ([ids for label, ids, _ in learned if label == y] for y in (1, 0))
     if positive and unlabelled:
-        weights = train(positive, unlabelled, prior)
-    else:
-        weights = np.append(np.zeros(BUCKETS), np.log(prior / (1 - prior)))
-    return score_texts(docs, text_features, weights, toxic_probability, keyed)
+        return train(positive, unlabelled, prior)
+    return np.append(np.zeros(BUCKETS), np.log(prior / (1 - prior)))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every whole text.
+
+    NULL texts score like empty ones; repeated rows each get a row; an empty
+    table gives none.
+    """
+    return score_texts(docs, text_features, learned_weights(docs, labels), toxic_probability)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The documents, with all their columns, that score below ``least``, each row judged by its own text."""
+    return texts_below(docs, text_features, learned_weights(docs, labels), toxic_probability, least)
