@@ -19,6 +19,7 @@ from crashlens.scratch import Scratch
 
 CHUNK_ROWS = 512
 HOT_KEYS = 1000  # at most; any other key holds a smaller share of the rows than they do
+TRIED = 0.05  # share of the rows that tells which keys are frequent
 HUBS = 1000
 
 
@@ -32,8 +33,8 @@ def in_blocks(rows: DataFrame, key: str, spread: Column, chunk_rows: int = CHUNK
     counted where they are, so that none of these gathers in one task.
     """
     coded = rows.withColumn("key_hash", F.xxhash64(key)).drop(key)
-    most = coded.select(F.expr(f"approx_top_k(key_hash, {HOT_KEYS}, {10 * HOT_KEYS})").alias("top")).first().top
-    hot = [found.item for found in most or [] if found["count"] > chunk_rows]
+    most = coded.sample(TRIED, seed=1).select(F.expr(f"approx_top_k(key_hash, {HOT_KEYS}, {10 * HOT_KEYS})").alias("top")).first().top
+    hot = [found.item for found in most or [] if found["count"] > TRIED * chunk_rows]
     counted = coded.where(~F.col("key_hash").isin(hot)).withColumn("rows_of_key", F.count("*").over(Window.partitionBy("key_hash")))
     if hot:
         frequent = coded.where(F.col("key_hash").isin(hot))
