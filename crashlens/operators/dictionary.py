@@ -72,10 +72,10 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 # Accepted time layouts: (pattern, has seconds).
 TIME_PATTERNS = [
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-    r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})()$",
-    r"^(\d{4})-(\d{2})-(\d{2})()()()$",
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d+)?$",
+    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z",
+    r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2})()\z",
+    r"^(\d{4})-(\d{2})-(\d{2})()()()\z",
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d+)?\z",
 ]
 
 

@@ -77,3 +77,9 @@ def request_outcomes(requests: DataFrame, impacts: DataFrame, reports: DataFrame
     return found.withColumn("outcome", outcome).select(
         *KEY, "reportid", "r.env", "r.warning_id", "outcome", F.when(F.col("outcome") == "reported", F.col("_t0")).alias("t0")
     )
+
+
+def requested_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
+    """Telemetry of the requested vehicle-days; the dates are named in the filter, so that other dates' files aren't read."""
+    dates = [row.crash_date for row in requests.select("crash_date").distinct().collect()]  # one per calendar day
+    return frames.where(F.col("crash_date").isin(dates)).join(requests.select(*KEY).distinct(), on=KEY, how="left_semi")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
-from crashlens.functions.series import frames_asc, frames_desc, last_valid, present, valid_values, within
+from crashlens.functions.series import frames_asc, frames_desc, last_valid, present, valid_value, valid_values, within
 from crashlens.operators.summary import summarize
 from crashlens.schema import KEY
 
@@ -282,3 +282,26 @@ def tire_health(merged: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFra
     phases = F.array(*[F.struct(F.lit(p).alias("phase"), F.col(f"{p}_tires").alias("tires")) for p in ("pre", "post")])
     per_phase = wide.select(*KEY, F.inline(phases))
     return per_phase.select(*KEY, "phase", F.inline("tires"))
+
+
+def tire_pressure_loss(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Tires whose pressure fell below the minimum during the episode, and when.
+
+    The readings of a tire are split where the squared distances from the means of
+    both parts are least; the earliest such split counts.  Running sums give every
+    split in one pass over a tire's readings.
+    """
+    pairs = ", ".join(f"'{tire}', {column}" for tire, column in TIRES.items())
+    readings = frames.select(*KEY, "ts", "t0", F.expr(f"stack({len(TIRES)}, {pairs}) as (tire, reading)")).where(valid_value(F.col("reading"), True, True, cfg.sentinel))
+    group = [*KEY, "tire"]
+    every = Window.partitionBy(*group)
+    earlier = every.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    split = readings.withColumns({
+        "n": F.count("*").over(every), "total": F.sum("reading").over(every), "n_before": F.count("reading").over(earlier), "before": F.sum("reading").over(earlier),
+    }).where("n_before > 0")
+    means = split.withColumns({"mean_before": F.col("before") / F.col("n_before"), "mean_after": (F.col("total") - F.col("before")) / (F.col("n") - F.col("n_before"))})
+    # The squared distances shrink by this much; rounded, so that equal splits tie.
+    gain = F.round(F.col("n_before") * (F.col("n") - F.col("n_before")) / F.col("n") * F.pow(F.col("mean_before") - F.col("mean_after"), 2), 6)
+    best = means.groupBy(*group).agg(F.max_by(F.struct("ts", "t0", "mean_before", "mean_after"), F.struct(gain, -F.col("ts"))).alias("s")).select(*group, "s.*")
+    lost = best.where((F.col("mean_before") >= cfg.tire_min) & (F.col("mean_after") < cfg.tire_min))
+    return lost.select(*group, F.col("ts").alias("changed_at"), (F.col("ts") - F.col("t0")).alias("dt"), "mean_before", "mean_after")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import is_numeric
 from crashlens.functions.text import iso_time_utc8
-from crashlens.operators import episodes, faults, fleet, motion, safety
+from crashlens.operators import collisions, distortion, episodes, faults, fleet, motion, safety, vin_repair
+from crashlens.operators.plan_utils import materialize
 from crashlens.operators.publish import write_snapshot
 from crashlens.operators.report import failed_check_lists
 from crashlens.schema import KEY, SIGNAL_TYPES
@@ -92,6 +93,7 @@ values_around_impact = _diagnostic(safety.values_around_impact, "around")
 motor_discharge_check = _diagnostic(safety.motor_discharge_check, "around")
 door_status = _diagnostic(safety.door_status, "doors")
 door_status_groups = _diagnostic(safety.door_status_groups, "doors")
+tire_pressure_loss = _diagnostic(safety.tire_pressure_loss)
 driver_exit = _diagnostic(safety.driver_exit, "doors")
 tire_health = _diagnostic(safety.tire_health, "pre_window", "post_window")
 impact_severity_quantiles = _diagnostic(fleet.impact_severity_quantiles, text=True)
@@ -110,6 +112,23 @@ def report_chart_series(spark: SparkSession, tables_dir: str, cfg: CrashConfig =
     return write_snapshot(fleet.chart_series(merged, shown, cfg), "report_charts")
 
 
+def marker_distortion(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Report findings that depend on counting the missing-value marker as a measurement."""
+    return distortion.marker_distortion(materialize(_merged(spark, tables_dir, cfg), "merged_episodes"), cfg)
+
+
+def vehicle_collisions(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every collision of every vehicle, and how many crash reports cover it."""
+    frames = read_frames(spark, tables_dir)
+    return collisions.vehicle_collisions(frames, episodes.first_impact(frames), cfg)
+
+
+def typed_vin_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crashed vehicle that each hand-typed request means, up to one typing error."""
+    vehicles = episodes.first_impact(read_frames(spark, tables_dir)).select(*KEY)
+    return vin_repair.repair_vins(read_table(spark, tables_dir, "typed_requests"), vehicles)
+
+
 # --------------------------------------------------------------- fault codes
 
 def _with_mapping(op):

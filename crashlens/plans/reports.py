@@ -160,7 +160,7 @@ def crash_backfill(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFA
     announced as by ``crash_report``.
     """
     reqs = requests.distinct_requests(read_table(spark, tables_dir, "crash_requests"))
-    frames = read_frames(spark, tables_dir).join(reqs.select(*KEY), on=KEY, how="left_semi")
+    frames = requests.requested_frames(read_frames(spark, tables_dir), reqs)
     rows, categories, anchors = analyse_crashes(spark, tables_dir, cfg=cfg, frames=frames, envs=reqs.select(*KEY, "env"))
     rows = publish.write_snapshot(rows, "backfill_report_rows", partition_by=["crash_date"])
     store_and_notify(spark, tables_dir, rows, categories, requests.missing_data_alerts(reqs, impacts=anchors))
@@ -176,7 +176,7 @@ def request_catch_up(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DE
     """
     reqs = read_table(spark, tables_dir, "crash_requests")
     frames = read_frames(spark, tables_dir)
-    anchors = episodes.crash_anchors(frames.join(reqs.select(*KEY), on=KEY, how="left_semi"))
+    anchors = episodes.crash_anchors(requests.requested_frames(frames, reqs))
     outcomes = materialize(requests.request_outcomes(reqs, anchors, read_table(spark, tables_dir, "crash_reports")), "request_outcomes")
     pending = outcomes.where("outcome = 'reported'").select(*KEY, "env", F.col("warning_id").alias("requested_id"))
     wanted = anchors.join(pending, on=KEY, how="left_semi")
@@ -400,9 +400,10 @@ def weather_enrich_reports(reports: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def weather_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored reports with weather, humidity, wind and visibility by city."""
+    """Add weather, humidity, wind and visibility by city to the stored reports, and store them again."""
     reports = publish.conform_reports(read_table(spark, tables_dir, "crash_reports"))
     out = weather_enrich_reports(reports, read_table(spark, tables_dir, "city_weather"))
+    out = publish.write_snapshot(out, "crash_reports", ["crash_date"])
     return out.select("id", *REPORT_KEY, "basic_crash_location", *WEATHER_COLUMNS)
 
 

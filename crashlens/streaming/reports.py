@@ -47,7 +47,7 @@ def _write_once(df: DataFrame, folder: str) -> DataFrame:
 def _answer_batch(spark: SparkSession, tables_dir: str, out_root: str, cfg: CrashConfig):
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = requests.distinct_requests(batch)
-        frames = read_frames(spark, tables_dir).join(reqs.select(*KEY), on=KEY, how="left_semi")
+        frames = requests.requested_frames(read_frames(spark, tables_dir), reqs)
         rows, _, anchors = analyse_crashes(spark, tables_dir, cfg=cfg, frames=frames, envs=reqs.select(*KEY, "env"))
         number = F.lit(batch_id).alias("batch_id")
 
