@@ -105,6 +105,11 @@ def build_reports(
     return rows, categories
 
 
+def crash_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category table with the crash report's type registered."""
+    return _register(spark, tables_dir, [CRASH_CATEGORY])[0]
+
+
 def store_reports(
     spark: SparkSession, tables_dir: str, rows: DataFrame, before_release: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:

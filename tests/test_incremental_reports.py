@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from crashlens.schema import REPORT_KEY
-from crashlens.streaming.reports import read_report_view, run_report_stream
+from crashlens.streaming.reports import incremental_reports, read_report_view, run_report_stream
 from tests.conftest import data_root
 
 COLS = [*REPORT_KEY, "vid", "basic_driving_style", "post_impact_doa", "prev_dtc_list"]
@@ -50,3 +50,17 @@ def test_stream_restart_matches_single_run(spark):
     out2, checkpoint2 = os.path.join(work, "out2"), os.path.join(work, "checkpoint2")
     run_report_stream(spark, tables, out2, checkpoint2)
     assert restarted == _view(spark, out2)
+
+
+def test_second_run_repeats_nothing(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    kept = tempfile.mkdtemp(prefix="stored-")
+    spark.conf.set("crashlens.output.dir", kept)
+    try:
+        first = incremental_reports(spark, tables).count()
+        assert incremental_reports(spark, tables).count() == first > 0
+    finally:
+        spark.conf.unset("crashlens.output.dir")
+    sent = spark.read.parquet(*(os.path.join(kept, "notification_outbox", x) for x in os.listdir(os.path.join(kept, "notification_outbox"))))
+    assert sent.where("id is null").count() == 0 and sent.count() == sent.select("id").distinct().count() >= first
+    assert len(os.listdir(os.path.join(kept, "report_categories"))) == 1
