@@ -69,8 +69,9 @@ def texts_below(docs: DataFrame, features: Features, weights: np.ndarray, combin
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [combine(*features(data, offsets), shared.value) for _, data, offsets in text_blocks(batch.column(place))]
-            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
+            for row, data, offsets in text_blocks(batch.column(place)):
+                scores = combine(*features(data, offsets), shared.value)
+                yield batch.slice(row, len(scores)).filter(pa.array(scores < limit))
 
     return docs.mapInArrow(keep, docs.schema)
 
