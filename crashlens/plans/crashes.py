@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.config import DEFAULT_CONFIG, CrashConfig
 from crashlens.functions.series import is_numeric
 from crashlens.functions.text import iso_time_utc8
-from crashlens.operators import collisions, distortion, episodes, faults, fleet, motion, safety, vin_repair
+from crashlens.operators import collisions, distortion, episodes, faults, fleet, motion, percentiles, safety, similar, vin_repair
 from crashlens.operators.plan_utils import materialize
 from crashlens.operators.publish import write_snapshot
 from crashlens.operators.report import failed_check_lists
@@ -123,6 +123,18 @@ def vehicle_collisions(spark: SparkSession, tables_dir: str, cfg: CrashConfig =
     return collisions.vehicle_collisions(frames, episodes.first_impact(frames), cfg)
 
 
+def similar_crashes(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The five earlier crashes whose speed ran most like each crash's around the impact."""
+    frames = read_frames(spark, tables_dir)
+    return similar.similar_crashes(episodes.merged_episodes(frames, cfg, ranges=(similar.AROUND_MS,), text=False))
+
+
+def fleet_signal_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of every signal over the 30 days up to each date, from daily summaries that are stored on the way."""
+    summaries = write_snapshot(percentiles.daily_summaries(read_frames(spark, tables_dir)), "signal_summaries")
+    return percentiles.rolling_percentiles(summaries)
+
+
 def typed_vin_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crashed vehicle that each hand-typed request means, up to one typing error."""
     vehicles = episodes.first_impact(read_frames(spark, tables_dir)).select(*KEY)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.session import shared_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open: list["Scratch"] = []
 
 
@@ -30,11 +32,20 @@ class Scratch:
         _open.append(self)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Compute ``df`` once and return the written table (zero rows keep their columns)."""
+        """Compute ``df`` once and return the written table (zero rows keep their columns).
+
+        Its shuffle files go as soon as the table is written; Spark would keep them
+        until the driver happens to collect garbage.
+        """
         self._count += 1
         path = f"{self.folder}/{self._count:03d}-{name}"
         self._made.append(path)
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *tables: DataFrame) -> None:
