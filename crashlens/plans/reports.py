@@ -122,8 +122,8 @@ def store_reports(
     return publish.write_snapshot(table, "crash_reports", ["crash_date"], before_release)
 
 
-def store_and_notify(spark: SparkSession, tables_dir: str, rows: DataFrame, categories: DataFrame, alerts: DataFrame) -> None:
-    """Store new reports with their category; write a message for each and the alerts that are new.
+def store_and_notify(spark: SparkSession, tables_dir: str, rows: DataFrame, categories: DataFrame, alerts: DataFrame | None = None) -> None:
+    """Store new reports with their category; write a message for each and the alerts that are new, if any are given.
 
     Later jobs see the reports only once the messages are written, so a failed
     run is repeated in full and no report goes without its message.
@@ -133,6 +133,8 @@ def store_and_notify(spark: SparkSession, tables_dir: str, rows: DataFrame, cate
         # The stored rows carry the ids that messages refer to.
         new = stored.join(rows.select(*REPORT_KEY), on=REPORT_KEY, how="left_semi")
         publish.write_snapshot(publish.notification_messages(new), "notification_outbox")
+        if alerts is None:
+            return
         sent = read_outbox(spark, "alert_outbox")
         publish.write_snapshot(alerts if sent is None else alerts.join(sent, on=KEY, how="left_anti"), "alert_outbox")
 

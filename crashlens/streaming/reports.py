@@ -33,7 +33,7 @@ def request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", "crash_requests*.parquet").parquet(tables_dir)
 
 
-def _write_once(df: DataFrame, folder: str) -> DataFrame:
+def write_once(df: DataFrame, folder: str) -> DataFrame:
     """Write one output of a batch, unless an earlier attempt at the batch completed it."""
     spark = df.sparkSession
     done = [p for p in list_folder(spark, folder) if path_exists(spark, f"{p}/{RELEASED}")]
@@ -52,7 +52,7 @@ def _answer_batch(spark: SparkSession, tables_dir: str, out_root: str, cfg: Cras
         number = F.lit(batch_id).alias("batch_id")
 
         def write(df: DataFrame, output: str) -> DataFrame:
-            return _write_once(df, os.path.join(out_root, output, f"batch_id={batch_id}"))
+            return write_once(df, os.path.join(out_root, output, f"batch_id={batch_id}"))
 
         write(rows.withColumn("update_time", F.current_timestamp()).select("*", number), "reports")
         write(requests.missing_data_alerts(reqs, impacts=anchors).select("*", number), "alerts")
