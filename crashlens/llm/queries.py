@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.llm import bpe, credentials, decontamination, exact_duplicates, quality, quality_rules, toxicity, url_rules
 from crashlens.llm.fuzzy_lines import deduplicate_lines
 from crashlens.llm.labelled_text import held_out
+from crashlens.llm.line_copies import remove_copied_lines
 from crashlens.llm.near_duplicates import near_duplicate_groups
 
 # Hosts and path prefixes with their verdicts.
@@ -69,6 +70,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def texts_without_copied_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that have an earlier copy, exact or slightly edited, and how many were removed."""
+    found = remove_copied_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("removed_lines", F.col("removed_lines").cast("long"))
+
+
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures that describe a text's wording, and the quality rules' verdict, for every document."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
