@@ -32,9 +32,9 @@ ONE_EDIT_CHARS = 3 * EDITED - 1
 # Lines between the bounds get both kinds of keys, so that copies on either side of one meet.
 WORDS, CHARS = 0, 1
 LEAST_WORDS, MOST_FEW_WORDS = 8, 9
-KEYS = 16
+KEYS = 12
 KEY_PARTS = {WORDS: 4, CHARS: 3}  # smallest hashes in a key
-MOST_BITS = {WORDS: 48, CHARS: 64 * SIMHASH_WORDS}  # that SimHashes may differ in; they say little about few characters
+MOST_BITS = {WORDS: 45, CHARS: 64 * SIMHASH_WORDS}  # that SimHashes may differ in; they say little about few characters
 _FACTORS = (random_words(KEYS * max(KEY_PARTS.values()), 41) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (random_words(len(_FACTORS), 42) >> np.uint64(32)).astype(np.uint32)
 
@@ -106,6 +106,12 @@ def closest_earlier(blocks: DataFrame) -> DataFrame:
     return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a binary, b binary").distinct()
 
 
+def edits_at_least(a: str, b: str) -> int:
+    """A lower bound of the edit distance: an edit breaks up to three runs of three characters."""
+    runs_a, runs_b = ({text[i : i + 3] for i in range(len(text) - 2)} for text in (a, b))
+    return -(-max(len(runs_a - runs_b), len(runs_b - runs_a)) // 3)
+
+
 def edited_copies(pairs: DataFrame) -> DataFrame:
     """``node`` of every line ``a`` with a pair whose texts ``text_a`` and ``text_b`` differ by few enough edits."""
 
@@ -114,7 +120,7 @@ def edited_copies(pairs: DataFrame) -> DataFrame:
             near = []
             for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
                 most = max(len(a), len(b)) // EDITED
-                near.append(abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most)
+                near.append(abs(len(a) - len(b)) <= most and edits_at_least(a, b) <= most and edit_distance(a, b) <= most)
             yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(near, pa.bool_()))], names=["node"])
 
     return pairs.select("a", "text_a", "text_b").mapInArrow(verify, "node binary").distinct()
@@ -136,17 +142,20 @@ def copied_lines(texts: DataFrame) -> DataFrame:
     signed = scratch.write(signatures(compared), "signatures")
     without_one = F.expr("transform(sequence(0, length(text)), i -> xxhash64(concat(left(text, i - 1), substring(text, i + 1))))")
     short = compared.where(F.length("text") <= ONE_EDIT_CHARS).select("node", F.lit(CHARS).alias("kind"), F.explode(F.array_distinct(without_one)).alias("key"))
-    keys = signed.select("node", "kind", F.explode("keys").alias("key")).unionByName(short)
+    # Most keys belong to one line only, so all else joins the others later, by a short name of the line.
+    name = F.xxhash64("node", "kind").alias("name")
+    keys = signed.select(name, F.explode("keys").alias("key")).unionByName(short.select(name, "key"))
+    shared = scratch.write(in_blocks(keys, "key", F.col("name")), "shared-keys")
     first = distinct.select("node", "place.*").fillna(-(1 << 63), "doc_id")
-    blocks = in_blocks(keys, "key", F.col("node")).join(signed.drop("keys").join(first, "node"), ["node", "kind"])
-    pairs = scratch.write(closest_earlier(blocks), "pairs")
+    pairs = scratch.write(closest_earlier(shared.join(signed.select(name, "node", "kind", "simhash").join(first, "node"), "name")), "pairs")
+    scratch.drop(signed, shared)
 
     side = lambda end: distinct.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}"))
     near = scratch.write(edited_copies(pairs.join(side("a"), "a").join(side("b"), "b")), "near").withColumn("near", F.lit(True))
     # A line with an earlier near copy goes wherever it stands; any other stays at its first place.
     copied = distinct.select("node", "times", "place").join(near, "node", "left").where("times > 1 or near")
     copied = scratch.write(copied.select("node", F.when(F.col("near").isNull(), F.col("place")).alias("stays")), "copied")
-    scratch.drop(distinct, signed, pairs)
+    scratch.drop(distinct, pairs)
     again = lines.drop("text").join(copied, "node").where(~place.eqNullSafe(F.col("stays")))
     return again.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("removed"))
 
