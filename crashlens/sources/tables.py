@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from crashlens.schema import FRAME_SCHEMA, REPORT_SCHEMA
 from crashlens.session import output_dir
@@ -90,6 +91,12 @@ def read_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_frames(read_table(spark, base_dir, "signal_frames"))
 
 
+def stream_files(spark: SparkSession, base_dir: str, name: str, schema: StructType | str, **options: str | int) -> DataFrame:
+    """New Parquet files of a table read as a stream; what ``name`` matches may be files or folders of files."""
+    # Braces make it a pattern, for which Spark takes single files as well as folders.
+    return spark.readStream.schema(schema).options(**options).parquet(f"{base_dir.rstrip('/')}/{{{name}}}")
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

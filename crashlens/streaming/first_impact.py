@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from crashlens.operators.episodes import first_impact
 from crashlens.schema import FRAME_SCHEMA, KEY
 from crashlens.session import shared_dir
-from crashlens.sources.tables import path_exists
+from crashlens.sources.tables import path_exists, stream_files
 
 ANCHOR_COLUMNS = ["t0", "seq", "warning_id", "vid", "impctevntsts_ts"]
 
@@ -27,16 +27,12 @@ ANCHOR_COLUMNS = ["t0", "seq", "warning_id", "vid", "impctevntsts_ts"]
 def frame_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The telemetry table read as a stream of new files, with the declared frame schema.
 
-    The table is either a ``signal_frames`` folder of Parquet files or a
-    ``signal_frames.parquet`` file among other tables in ``tables_dir``.
+    The table is either a ``signal_frames`` folder of Parquet files or
+    ``signal_frames.parquet``, a file or a folder, among other tables in ``tables_dir``.
     """
-    reader = spark.readStream.schema(FRAME_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(tables_dir, "signal_frames")
-    if path_exists(spark, folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", "signal_frames.parquet").parquet(tables_dir)
+    name = "signal_frames" if path_exists(spark, os.path.join(tables_dir, "signal_frames")) else "signal_frames.parquet"
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return stream_files(spark, tables_dir, name, FRAME_SCHEMA, **options)
 
 
 def _append_partials(table_path: str):
@@ -51,7 +47,8 @@ def run_first_impact_stream(
     frames: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True, processing_time: str | None = None
 ):
     """Start (and, with ``available_now``, finish) the stream that appends partial anchors."""
-    writer = frames.writeStream.foreachBatch(_append_partials(table_path)).option("checkpointLocation", checkpoint_path)
+    impacts = frames.where(F.col("impctevntsts") == 1).select(*KEY, "ts", "impctevntsts", *ANCHOR_COLUMNS[1:])  # all that the anchors need of a batch
+    writer = impacts.writeStream.foreachBatch(_append_partials(table_path)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     query = writer.start()
     if available_now:

@@ -47,3 +47,15 @@ def test_stream_reads_the_stored_table(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     run_first_impact_stream(frame_stream(spark, tables), os.path.join(work, "a"), os.path.join(work, "c"))
     assert _rows(read_anchor_table(spark, os.path.join(work, "a"))) == _rows(first_impact(read_frames(spark, tables)))
+
+
+def test_tables_stored_as_folders_are_streamed(spark, sf0001, tmp_path):
+    streams = {"signal_frames": frame_stream}
+    for name, stream in streams.items():
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+        for tables in (sf0001, str(tmp_path)):
+            seen = []
+            query = stream(spark, tables).writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+            query.option("checkpointLocation", str(tmp_path / "progress" / name / os.path.basename(tables))).trigger(availableNow=True).start().awaitTermination()
+            assert sum(seen) == table.count() > 0
