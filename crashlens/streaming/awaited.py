@@ -21,7 +21,7 @@ from crashlens.operators.plan_utils import materialize
 from crashlens.plans.reports import analyse_crashes, store_and_notify
 from crashlens.schema import KEY
 from crashlens.session import output_dir, shared_dir
-from crashlens.sources.tables import path_exists, read_frames
+from crashlens.sources.tables import path_exists, read_frames, stream_files
 from crashlens.streaming.reports import REQUEST_SCHEMA, request_stream, write_once
 
 UPLOAD_SCHEMA = "upload_id long, vin string, crash_date int, received_at timestamp"
@@ -29,7 +29,7 @@ UPLOAD_SCHEMA = "upload_id long, vin string, crash_date int, received_at timesta
 
 def upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Telemetry uploads read as a stream of new files."""
-    return spark.readStream.schema(UPLOAD_SCHEMA).option("pathGlobFilter", "frame_uploads*.parquet").parquet(tables_dir)
+    return stream_files(spark, tables_dir, "frame_uploads*.parquet", UPLOAD_SCHEMA)
 
 
 def log_arrivals(spark: SparkSession, tables_dir: str, root: str) -> None:

@@ -20,7 +20,7 @@ from crashlens.operators import requests
 from crashlens.plans.reports import analyse_crashes, crash_category, store_and_notify
 from crashlens.schema import KEY, REPORT_KEY
 from crashlens.session import output_dir, shared_dir
-from crashlens.sources.tables import RELEASED, list_folder, path_exists, read_frames, release_snapshot
+from crashlens.sources.tables import RELEASED, list_folder, path_exists, read_frames, release_snapshot, stream_files
 
 REQUEST_SCHEMA = (
     "request_id long, vin string, crash_date int, env int, location string, trigger_ts long, "
@@ -30,7 +30,7 @@ REQUEST_SCHEMA = (
 
 def request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report requests read as a stream of new files."""
-    return spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", "crash_requests*.parquet").parquet(tables_dir)
+    return stream_files(spark, tables_dir, "crash_requests*.parquet", REQUEST_SCHEMA)
 
 
 def write_once(df: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from crashlens.operators import publish
 from crashlens.plans import reports
 from crashlens.sources.tables import read_outbox, read_table
-from crashlens.streaming.reports import _write_once
+from crashlens.streaming.reports import write_once
 
 
 @pytest.fixture
@@ -64,5 +64,5 @@ def test_copy_keeps_recipients_and_gives_way_to_production(spark):
 
 def test_replayed_output_is_written_once(spark, tmp_path):
     folder = str(tmp_path / "batch_id=0")
-    assert [_write_once(spark.range(n), folder).count() for n in (2, 7)] == [2, 2]
+    assert [write_once(spark.range(n), folder).count() for n in (2, 7)] == [2, 2]
     assert len(os.listdir(folder)) == 1

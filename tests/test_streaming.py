@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from crashlens.operators.episodes import first_impact
 from crashlens.schema import KEY
 from crashlens.sources.tables import read_frames
+from crashlens.streaming.awaited import upload_stream
 from crashlens.streaming.first_impact import frame_stream, read_anchor_table, run_first_impact_stream
+from crashlens.streaming.reports import request_stream
 from tests.conftest import data_root
 
 COLS = [*KEY, "t0", "seq", "warning_id", "impctevntsts_ts"]
@@ -50,7 +52,7 @@ def test_stream_reads_the_stored_table(spark):
 
 
 def test_tables_stored_as_folders_are_streamed(spark, sf0001, tmp_path):
-    streams = {"signal_frames": frame_stream}
+    streams = {"signal_frames": frame_stream, "crash_requests": request_stream, "frame_uploads": upload_stream}
     for name, stream in streams.items():
         table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
         table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
