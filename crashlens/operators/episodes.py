@@ -10,7 +10,7 @@ value of each signal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from crashlens.config import DEFAULT_CONFIG, CrashConfig, Range
 from crashlens.functions.series import is_fractional, present, valid
@@ -88,33 +88,25 @@ def merge_frames(rows: DataFrame, text: bool = True) -> DataFrame:
     value).  Fault-code text is split on ``/`` and united into a sorted,
     distinct ``dtc_parts`` array.
 
-    Two aggregates run side by side on the same keys: numeric signals in a
-    code-generated hash aggregate (fixed-width buffers), and the text signals,
-    row count and fault parts in an object aggregate.  Both are partial
-    (combined map-side), so a timestamp with many repeated rows is reduced
-    before the shuffle, and both come out hash-partitioned on the same keys,
-    so joining them back needs no further exchange.  Without ``text`` only the
-    numeric signals are merged, and the telemetry is read once.
+    Each row is shuffled once, as it is, to its crash, where the rows are sorted and
+    every timestamp is folded in turn.  The result stays partitioned by
+    crash, so what is worked out per crash needs no further shuffle.  Without
+    ``text`` only the numeric signals are merged.
     """
     group = [*KEY, "ts", "t0"]
+    in_order = Window.partitionBy(*group).orderBy("seq")
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def latest_present(name: str) -> Column:
         keep = present(F.col(name), is_fractional(name))
-        return F.max_by(F.col(name), F.when(keep, F.col("seq"))).alias(name)
-
-    numeric = [n for n, t in SIGNAL_TYPES.items() if not isinstance(t, T.StringType)]
-    textual = [n for n, t in SIGNAL_TYPES.items() if isinstance(t, T.StringType)]
-    numbers = rows.groupBy(*group).agg(*[latest_present(n) for n in numeric])
-    if not text:
-        return numbers.withColumn("dt", F.col("ts") - F.col("t0"))
-    parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")))
-    texts = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[latest_present(n) for n in textual],
-        F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts"),
-    )
-    merged = numbers.join(texts, on=group, how="inner")
-    return merged.select(*group, "n_rows", *SIGNAL_TYPES, "dtc_parts").withColumn("dt", F.col("ts") - F.col("t0"))
+        return F.last(F.when(keep, F.col(name)), ignorenulls=True).over(every).alias(name)
+
+    signals = [latest_present(n) for n, t in SIGNAL_TYPES.items() if text or not isinstance(t, T.StringType)]
+    if text:
+        parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")).over(every))
+        signals = [F.count(F.lit(1)).over(every).alias("n_rows"), *signals, F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts")]
+    folded = rows.repartition(*KEY).select(*group, *signals, F.row_number().over(in_order).alias("_row")).where("_row = 1").drop("_row")
+    return folded.withColumn("dt", F.col("ts") - F.col("t0"))
 
 
 def merged_episodes(

@@ -194,3 +194,17 @@ def test_episode_join_is_the_same_broadcast_or_shuffled(spark):
         assert sorted(tuple(r) for r in episodes.crash_episodes(frames_).collect()) == whole
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_merged_frames_are_shuffled_once(spark):
+    telemetry = frames(spark, [{"dt": -1000, "vehspd": 10.0}])
+    anchors = episodes.first_impact(telemetry)
+    rows = episodes.episode_rows(telemetry, anchors)
+    before = shuffles(rows)
+    merged_rows = episodes.merge_frames(rows)
+    for df in (merged_rows, motion.vehicle_facts(merged_rows)):
+        assert shuffles(df) <= before + 1
