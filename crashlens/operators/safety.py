@@ -289,19 +289,26 @@ def tire_pressure_loss(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) ->
 
     The readings of a tire are split where the squared distances from the means of
     both parts are least; the earliest such split counts.  Running sums give every
-    split in one pass over a tire's readings.
+    split in one pass over a crash's frames, which serves all tires at once.
     """
-    pairs = ", ".join(f"'{tire}', {column}" for tire, column in TIRES.items())
-    readings = frames.select(*KEY, "ts", "t0", F.expr(f"stack({len(TIRES)}, {pairs}) as (tire, reading)")).where(valid_value(F.col("reading"), True, True, cfg.sentinel))
-    group = [*KEY, "tire"]
-    every = Window.partitionBy(*group)
-    earlier = every.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    split = readings.withColumns({
-        "n": F.count("*").over(every), "total": F.sum("reading").over(every), "n_before": F.count("reading").over(earlier), "before": F.sum("reading").over(earlier),
-    }).where("n_before > 0")
-    means = split.withColumns({"mean_before": F.col("before") / F.col("n_before"), "mean_after": (F.col("total") - F.col("before")) / (F.col("n") - F.col("n_before"))})
-    # The squared distances shrink by this much; rounded, so that equal splits tie.
-    gain = F.round(F.col("n_before") * (F.col("n") - F.col("n_before")) / F.col("n") * F.pow(F.col("mean_before") - F.col("mean_after"), 2), 6)
-    best = means.groupBy(*group).agg(F.max_by(F.struct("ts", "t0", "mean_before", "mean_after"), F.struct(gain, -F.col("ts"))).alias("s")).select(*group, "s.*")
+    in_order = Window.partitionBy(*KEY).orderBy("ts")
+    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    readings = {tire: F.when(valid_value(F.col(column), True, True, cfg.sentinel), F.col(column)) for tire, column in TIRES.items()}
+    sums = {}
+    for tire, reading in readings.items():
+        sums |= {f"{tire}_n": F.count(reading).over(every), f"{tire}_total": F.sum(reading).over(every), f"{tire}_n_before": F.count(reading).over(earlier), f"{tire}_before": F.sum(reading).over(earlier)}
+    splits = frames.select(*KEY, "ts", "t0", *[reading.alias(tire) for tire, reading in readings.items()], *[c.alias(name) for name, c in sums.items()])
+
+    def best_split(tire: str) -> Column:
+        n, total, n_before, before = (F.col(f"{tire}_{name}") for name in ("n", "total", "n_before", "before"))
+        mean_before, mean_after = before / n_before, (total - before) / (n - n_before)
+        # The squared distances shrink by this much; rounded, so that equal splits tie.
+        gain = F.round(n_before * (n - n_before) / n * F.pow(mean_before - mean_after, 2), 6)
+        split = F.struct("ts", "t0", mean_before.alias("mean_before"), mean_after.alias("mean_after"))
+        return F.max_by(split, F.when(F.col(tire).isNotNull() & (n_before > 0), F.struct(gain, -F.col("ts")))).alias(tire)
+
+    best = splits.groupBy(*KEY).agg(*map(best_split, TIRES))
+    best = best.select(*KEY, F.inline(F.array(*[F.struct(F.lit(tire).alias("tire"), F.col(tire).alias("s")) for tire in TIRES]))).select(*KEY, "tire", "s.*")
     lost = best.where((F.col("mean_before") >= cfg.tire_min) & (F.col("mean_after") < cfg.tire_min))
-    return lost.select(*group, F.col("ts").alias("changed_at"), (F.col("ts") - F.col("t0")).alias("dt"), "mean_before", "mean_after")
+    return lost.select(*KEY, "tire", F.col("ts").alias("changed_at"), (F.col("ts") - F.col("t0")).alias("dt"), "mean_before", "mean_after")

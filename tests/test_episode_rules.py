@@ -206,5 +206,5 @@ def test_merged_frames_are_shuffled_once(spark):
     rows = episodes.episode_rows(telemetry, anchors)
     before = shuffles(rows)
     merged_rows = episodes.merge_frames(rows)
-    for df in (merged_rows, motion.vehicle_facts(merged_rows)):
+    for df in (merged_rows, motion.vehicle_facts(merged_rows), safety.tire_pressure_loss(merged_rows)):
         assert shuffles(df) <= before + 1
