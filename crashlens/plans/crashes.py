@@ -114,7 +114,8 @@ def report_chart_series(spark: SparkSession, tables_dir: str, cfg: CrashConfig =
 
 def marker_distortion(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:
     """Report findings that depend on counting the missing-value marker as a measurement."""
-    return distortion.marker_distortion(materialize(_merged(spark, tables_dir, cfg), "merged_episodes"), cfg)
+    merged = _merged(spark, tables_dir, cfg).select(*KEY, "ts", "t0", "dt", *distortion.SIGNALS_READ)
+    return distortion.marker_distortion(materialize(merged, "merged_episodes"), cfg)
 
 
 def vehicle_collisions(spark: SparkSession, tables_dir: str, cfg: CrashConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from crashlens.operators import episodes, motion, safety
+from crashlens.operators import distortion, episodes, motion, safety
 from tests.frames import S, T0, frames
 
 
@@ -208,3 +208,10 @@ def test_merged_frames_are_shuffled_once(spark):
     merged_rows = episodes.merge_frames(rows)
     for df in (merged_rows, motion.vehicle_facts(merged_rows), safety.tire_pressure_loss(merged_rows)):
         assert shuffles(df) <= before + 1
+
+
+def test_marker_findings_need_only_the_signals_named(spark):
+    rows = merged(spark, [{"dt": d, "hvbattinsulrn": v} for d, v in ((-500, S), (0, 600.0), (500, 600.0))])
+    whole = distortion.marker_distortion(rows).collect()
+    some = distortion.marker_distortion(rows.select("vin", "crash_date", "ts", "t0", "dt", *distortion.SIGNALS_READ)).collect()
+    assert sorted(map(tuple, some)) == sorted(map(tuple, whole)) and "insulation_check" in {r.finding for r in some}
