@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from crashlens.llm.fuzzy_lines import deduplicate_lines
+import numpy as np
+from pyspark.sql import functions as F
+
+from crashlens.llm.fuzzy_lines import SIMHASH_WORDS, deduplicate_lines, hashed_words, similar_lines
+from crashlens.llm.groups import components_of
 
 
 def test_copy_is_found_beside_closer_lines_that_are_none(spark):
@@ -18,3 +22,16 @@ def test_copy_is_found_beside_closer_lines_that_are_none(spark):
             rows.append((len(rows), " ".join(line)))
     got = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0")
     assert {r.doc_id for r in got.collect()} == copies
+
+
+def test_group_of_copies_is_connected_without_listing_its_pairs(spark):
+    # Made-up lines: 60 edited copies of each other under one key, and a line that is no copy.
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    lines = [(i, " ".join([*words[: i % 20], f"edit{chr(97 + i // 20)}", *words[i % 20 + 1 :]])) for i in range(60)]
+    lines.append((60, " ".join(reversed(words))))
+    blocks = hashed_words(spark.createDataFrame(lines, "name long, text string")).withColumns(
+        {"block": F.lit(1), "chunk": F.lit(0), "n_words": F.lit(20), "simhash": F.lit(bytes(8 * SIMHASH_WORDS))}
+    )
+    links = similar_lines(blocks).collect()
+    assert len(links) == 59
+    assert components_of(61, *(np.array([link[end] for link in links]) for end in ("a", "b"))).tolist() == [0] * 60 + [60]
