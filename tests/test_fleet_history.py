@@ -8,9 +8,11 @@ import datetime
 import math
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from crashlens.operators import similar
 from crashlens.operators.percentiles import QUANTILES, SIGNALS, daily_summaries, range_percentiles
 from crashlens.plans import crashes
 from crashlens.sources.tables import read_frames
@@ -53,6 +55,19 @@ def test_similar_crashes_equal_a_full_comparison(spark, tables):
     assert got == expected
 
 
+def test_equal_courses_are_measured_once(monkeypatch):
+    measured = []
+    monkeypatch.setattr(similar, "warped_distance", lambda a, *rest, real=similar.warped_distance: measured.append(a.shape[1]) or real(a, *rest))
+    count = 400
+    speeds = [[0.0] * 5 if i % 2 else [50.0, 40.0, 0.0] for i in range(count)]
+    crashes_ = pa.table({"vin": [f"V{count - i:04d}" for i in range(count)], "crash_date": pa.array([20240101] * count, pa.int32()), "t0": range(count), "speeds": speeds, "most": [95.0] * count})
+    others = crashes_.drop_columns("most").rename_columns([*similar.OTHER_KEY, "other_t0", "other_speeds"])
+    found = [r for r in similar.nearest_earlier(crashes_, others).to_pylist() if r["vin"] == "V0001"]
+    # The last crash stood still, as did every second one before; later crashes have smaller ids.
+    assert [(r["other_vin"], r["distance"]) for r in found] == [(f"V{n:04d}", 0.0) for n in (3, 5, 7, 9, 11)]
+    assert sum(measured) <= 4
+
+
 def day(number: int) -> datetime.date | None:
     try:
         return datetime.datetime.strptime(str(number), "%Y%m%d").date()
