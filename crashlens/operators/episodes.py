@@ -18,6 +18,9 @@ from crashlens.operators.plan_utils import materialize
 from crashlens.schema import KEY, SIGNAL_TYPES
 
 
+CRASHES_PER_TASK = 200  # when frames are merged
+
+
 def first_impact(frames: DataFrame) -> DataFrame:
     """One row per vehicle-day with an impact: ``t0`` and the anchor frame's identity.
 
@@ -80,7 +83,7 @@ def crash_episodes(frames: DataFrame, cfg: CrashConfig = DEFAULT_CONFIG) -> Data
     return episode_rows(frames, cfg=cfg).select("seq", *KEY, "ts", "t0", "dt")
 
 
-def merge_frames(rows: DataFrame, text: bool = True) -> DataFrame:
+def merge_frames(rows: DataFrame, text: bool = True, crashes: int = 0) -> DataFrame:
     """Fold episode rows sharing a timestamp into one frame.
 
     Each signal takes, among the rows whose value is neither NULL nor NaN,
@@ -92,6 +95,10 @@ def merge_frames(rows: DataFrame, text: bool = True) -> DataFrame:
     every timestamp is folded in turn.  The result stays partitioned by
     crash, so what is worked out per crash needs no further shuffle.  Without
     ``text`` only the numeric signals are merged.
+
+    Sorting wide rows takes many times the bytes they are shuffled with.  So for many
+    ``crashes`` there are more tasks than the session's usual number, and each
+    sorts its rows in memory however long the history is.
     """
     group = [*KEY, "ts", "t0"]
     in_order = Window.partitionBy(*group).orderBy("seq")
@@ -105,7 +112,10 @@ def merge_frames(rows: DataFrame, text: bool = True) -> DataFrame:
     if text:
         parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")).over(every))
         signals = [F.count(F.lit(1)).over(every).alias("n_rows"), *signals, F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts")]
-    folded = rows.repartition(*KEY).select(*group, *signals, F.row_number().over(in_order).alias("_row")).where("_row = 1").drop("_row")
+    tasks = crashes // CRASHES_PER_TASK
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(tasks, *KEY) if tasks > usual else rows.repartition(*KEY)
+    folded = dealt.select(*group, *signals, F.row_number().over(in_order).alias("_row")).where("_row = 1").drop("_row")
     return folded.withColumn("dt", F.col("ts") - F.col("t0"))
 
 
@@ -119,7 +129,9 @@ def merged_episodes(
     first to the last of them, the impact frame included, so no crash is lost.
     """
     span = (min(0, *(lo for lo, _ in ranges)), max(0, *(hi for _, hi in ranges))) if ranges else None
-    return merge_frames(episode_rows(frames, anchors, cfg, span), text)
+    if anchors is None:
+        anchors = crash_anchors(frames)
+    return merge_frames(episode_rows(frames, anchors, cfg, span), text, anchors.count())
 
 
 def valid_samples(frames: DataFrame, column: str, sentinel: float = DEFAULT_CONFIG.sentinel) -> DataFrame:

@@ -210,6 +210,15 @@ def test_merged_frames_are_shuffled_once(spark):
         assert shuffles(df) <= before + 1
 
 
+def test_more_crashes_are_merged_in_more_tasks(spark, monkeypatch):
+    rows = [{"vin": f"V{i}", "dt": d, "impctevntsts": int(d == 0), "vehspd": float(i)} for i in range(40) for d in (-500, 0)]
+    few = merged(spark, rows)
+    monkeypatch.setattr(episodes, "CRASHES_PER_TASK", 2)
+    many = merged(spark, rows)
+    assert many.rdd.getNumPartitions() == 20 > few.rdd.getNumPartitions()
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
 def test_marker_findings_need_only_the_signals_named(spark):
     rows = merged(spark, [{"dt": d, "hvbattinsulrn": v} for d, v in ((-500, S), (0, 600.0), (500, 600.0))])
     whole = distortion.marker_distortion(rows).collect()
