@@ -96,9 +96,10 @@ def merge_frames(rows: DataFrame, text: bool = True, crashes: int = 0) -> DataFr
     crash, so what is worked out per crash needs no further shuffle.  Without
     ``text`` only the numeric signals are merged.
 
-    Sorting wide rows takes many times the bytes they are shuffled with.  So for many
-    ``crashes`` there are more tasks than the session's usual number, and each
-    sorts its rows in memory however long the history is.
+    Sorting wide rows takes many times the bytes they are shuffled with, and Spark joins
+    partitions by those bytes.  So once there are ``crashes`` enough for every core, their
+    number fixes the number of tasks, and each sorts its rows in memory however long the
+    history is.
     """
     group = [*KEY, "ts", "t0"]
     in_order = Window.partitionBy(*group).orderBy("seq")
@@ -113,8 +114,8 @@ def merge_frames(rows: DataFrame, text: bool = True, crashes: int = 0) -> DataFr
         parts = F.flatten(F.collect_set(F.split(F.col("dtc_code"), "/")).over(every))
         signals = [F.count(F.lit(1)).over(every).alias("n_rows"), *signals, F.array_remove(F.array_sort(F.array_distinct(parts)), "").alias("dtc_parts")]
     tasks = crashes // CRASHES_PER_TASK
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartition(tasks, *KEY) if tasks > usual else rows.repartition(*KEY)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(tasks, *KEY) if tasks > cores else rows.repartition(*KEY)
     folded = dealt.select(*group, *signals, F.row_number().over(in_order).alias("_row")).where("_row = 1").drop("_row")
     return folded.withColumn("dt", F.col("ts") - F.col("t0"))
 

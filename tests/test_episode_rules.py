@@ -219,6 +219,17 @@ def test_more_crashes_are_merged_in_more_tasks(spark, monkeypatch):
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
 
 
+def test_merging_tasks_are_not_joined_when_partitions_are_many(spark, monkeypatch):
+    rows = [{"vin": f"V{i}", "dt": 0, "impctevntsts": 1} for i in range(40)]
+    monkeypatch.setattr(episodes, "CRASHES_PER_TASK", 1)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert merged(spark, rows).rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_marker_findings_need_only_the_signals_named(spark):
     rows = merged(spark, [{"dt": d, "hvbattinsulrn": v} for d, v in ((-500, S), (0, 600.0), (500, 600.0))])
     whole = distortion.marker_distortion(rows).collect()
