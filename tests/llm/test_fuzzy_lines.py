@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from crashlens.llm.fuzzy_lines import SIMHASH_WORDS, deduplicate_lines, hashed_words, similar_lines
+from crashlens.llm.fuzzy_lines import SIMHASH_WORDS, deduplicate_lines, hashed_words, numbered_words, similar, similar_lines
 from crashlens.llm.groups import components_of
 
 
@@ -35,3 +36,18 @@ def test_group_of_copies_is_connected_without_listing_its_pairs(spark):
     links = similar_lines(blocks).collect()
     assert len(links) == 59
     assert components_of(61, *(np.array([link[end] for link in links]) for end in ("a", "b"))).tolist() == [0] * 60 + [60]
+
+
+def test_many_long_lines_are_compared_in_little_memory():
+    # Made-up lines of 500 words: each differs from the one before in its first word only, the last one in all.
+    lines = np.tile(np.arange(500, dtype=np.uint32) << 20, (2000, 1))
+    lines[:, 0] = np.arange(2000)
+    lines[-1, 1:] += 1
+    words, first = lines.ravel(), np.arange(2001) * 500
+    numbered = numbered_words(words.astype(np.uint64) << np.uint64(32), first)
+    tracemalloc.start()
+    found = similar(words, numbered, first, np.arange(1999), np.arange(1, 2000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [True] * 1998 + [False]
+    assert peak < 16 << 20
